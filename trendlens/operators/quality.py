@@ -31,20 +31,26 @@ def check_rules(df: DataFrame, rules: list[tuple[str, Column]], key: str) -> Non
     fail_on_first(df, rules, key)
 
 
-TWEETS_COLUMN_RULES = [
-    ("tweet_id", F.col("tweet_id").isNotNull() & (F.length("tweet_id") <= 25)),
-    ("author_id", F.col("author_id").isNotNull() & (F.length("author_id") <= 50)),
-    ("tweet", F.col("tweet").isNotNull()),
-    ("country_id", F.col("country_id").isNull() | (F.length("country_id") <= 25)),
-    ("tweet_date", F.col("tweet_date").isNotNull()),
-]
+def tweet_write_rules() -> list[tuple[str, Column]]:
+    """Not-null and length rules of the posts table (lengths in code points)."""
+    return [
+        ("tweet_id", F.col("tweet_id").isNotNull() & (F.length("tweet_id") <= 25)),
+        ("author_id", F.col("author_id").isNotNull() & (F.length("author_id") <= 50)),
+        ("tweet", F.col("tweet").isNotNull()),
+        ("country_id", F.col("country_id").isNull() | (F.length("country_id") <= 25)),
+    ]
+
+
+def tweet_column_rules() -> list[tuple[str, Column]]:
+    """The write rules plus a required date, as the posts report checks them."""
+    return tweet_write_rules() + [("tweet_date", F.col("tweet_date").isNotNull())]
 
 
 def validate_tweets(tweets: DataFrame) -> DataFrame:
     """One row per (distinct row value, broken rule) with the number of identical rows."""
     cols = tweets.columns
     grouped = tweets.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows"))
-    broken = F.array_compact(F.array(*[F.when(~ok, F.lit(rule)) for rule, ok in TWEETS_COLUMN_RULES]))
+    broken = F.array_compact(F.array(*[F.when(~ok, F.lit(rule)) for rule, ok in tweet_column_rules()]))
     return (grouped.select("tweet_id", "country_id", "tweet_date", "n_rows",
                            F.explode(broken).alias("rule"))
             .select("tweet_id", "country_id", "tweet_date", "rule", "n_rows"))

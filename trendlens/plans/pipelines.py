@@ -16,19 +16,13 @@ from trendlens import schemas
 from trendlens.operators import posts as P
 from trendlens.operators import tokens as TK
 from trendlens.operators import trends as TR
-from trendlens.operators.quality import check_rules
+from trendlens.operators.quality import check_rules, tweet_write_rules
 from trendlens.plans.warehouse import Warehouse
 from trendlens.session import as_date, date_lit
 from trendlens.sources import search_pages as SP
 from trendlens.sources.countries_csv import validate_countries
 from trendlens.sources.sinks import write_dashboard_csv, write_quarantine
 
-TWEET_RULES = [
-    ("tweet_id", F.col("tweet_id").isNotNull() & (F.length("tweet_id") <= 25)),
-    ("author_id", F.col("author_id").isNotNull() & (F.length("author_id") <= 50)),
-    ("tweet", F.col("tweet").isNotNull()),
-    ("country_id", F.col("country_id").isNull() | (F.length("country_id") <= 25)),
-]
 
 
 # --- set-up -------------------------------------------------------------------------
@@ -62,7 +56,7 @@ def ingest_posts(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """
     quarantine_pages(wh, pages, "ingest")
     batch = wh.stage(ingest_rows(pages), "ingest_batch")
-    check_rules(batch, TWEET_RULES, key="tweet_id")
+    check_rules(batch, tweet_write_rules(), key="tweet_id")
     wh.append("tweets", batch)
     return batch
 
@@ -99,7 +93,7 @@ def ingest_posts_upsert(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Merge landed pages into ``tweets`` by (tweet_id, country_id); returns the table."""
     quarantine_pages(wh, pages, "upsert")
     rows = ingest_rows(pages)
-    check_rules(rows, TWEET_RULES, key="tweet_id")
+    check_rules(rows, tweet_write_rules(), key="tweet_id")
     _merge(wh, P.upsert_batch(rows), ["tweet_id", "country_id"])
     return wh.read("tweets")
 
@@ -107,7 +101,7 @@ def ingest_posts_upsert(wh: Warehouse, pages: DataFrame) -> DataFrame:
 def posts_upsert_by_id(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Merge keyed by tweet_id alone, updating only the date of known posts."""
     rows = ingest_rows(pages)
-    check_rules(rows, TWEET_RULES, key="tweet_id")
+    check_rules(rows, tweet_write_rules(), key="tweet_id")
     _merge(wh, P.staging_by_id(rows), ["tweet_id"])
     return wh.read("tweets")
 
