@@ -396,3 +396,81 @@ def tweets_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_docs_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored documents that break their writer's rules, with the first rule broken."""
     return Q.token_docs_violations(_t(spark, data_dir, "token_counts"), _t(spark, data_dir, "countries"))
+
+
+# --- approximate and sampled ------------------------------------------------------------
+def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct words per (country, day)."""
+    from trendlens.operators.approx import approx_distinct
+    tweets = _t(spark, data_dir, "tweets").where(
+        F.col("country_id").isNotNull() & F.col("tweet_date").isNotNull())
+    words = _words(spark, data_dir, tweets, ("country_id", "tweet_date"))
+    out = approx_distinct(words, ["country_id", "tweet_date"], "token", "approx_distinct")
+    return out.select(F.col("country_id").alias("country"), F.col("tweet_date").alias("date"),
+                      "approx_distinct")
+
+
+def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct authors per (country, day)."""
+    from trendlens.operators.approx import approx_distinct
+    tweets = _t(spark, data_dir, "tweets").where(
+        F.col("country_id").isNotNull() & F.col("tweet_date").isNotNull())
+    out = approx_distinct(tweets, ["country_id", "tweet_date"], "author_id", "approx_authors")
+    return out.select(F.col("country_id").alias("country"), F.col("tweet_date").alias("date"),
+                      "approx_authors")
+
+
+def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of post length per country."""
+    from trendlens.operators.approx import approx_length_quantiles
+    return approx_length_quantiles(_t(spark, data_dir, "tweets"))
+
+
+def approx_top_tokens(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """All-time heaviest words per country in one aggregation pass."""
+    from trendlens.operators.approx import heavy_tokens
+    tweets = _t(spark, data_dir, "tweets").where(F.col("country_id").isNotNull())
+    return heavy_tokens(_words(spark, data_dir, tweets, ("country_id",)), k)
+
+
+def sample_posts_per_country(spark: SparkSession, data_dir: str, k: int = 100,
+                             seed: int = 17) -> DataFrame:
+    """A seeded uniform sample of up to ``k`` distinct posts per country."""
+    from trendlens.operators.approx import sample_per_group
+    tweets = _t(spark, data_dir, "tweets")
+    return sample_per_group(tweets, "country_id", "tweet_id", k, seed).select(
+        F.col("country_id").alias("country"), "tweet_id")
+
+
+# --- relational store and the daily run ---------------------------------------------------
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def jdbc_tweets_roundtrip(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Copy the posts table into an embedded database over JDBC and read it back split by date.
+
+    The embedded in-memory database lives in this process only, which suits a single
+    machine; on a cluster the same functions take a shared database URL and driver.
+    """
+    import uuid
+
+    from trendlens.sources import jdbc
+    url = f"jdbc:derby:memory:trendlens_{uuid.uuid4().hex[:12]};create=true"
+    jdbc.execute_ddl(spark, url, f"CREATE TABLE tweets ({jdbc.TWEETS_DDL})", DERBY_DRIVER)
+    tweets = _t(spark, data_dir, "tweets")
+    jdbc.write_table(tweets, url, "tweets", DERBY_DRIVER, nullable_text=("country_id",))
+    lo, hi = tweets.agg(F.min("tweet_date"), F.max("tweet_date")).first()
+    back = jdbc.read_table(spark, url, "tweets", "tweet_date", lo,
+                           (hi + _dt.timedelta(days=1)) if hi else None, partitions, DERBY_DRIVER)
+    return back.select(*[F.col(c.upper()).alias(c) for c in
+                         ("tweet_id", "author_id", "tweet", "tweet_date", "country_id")])
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One day's run over a warehouse loaded from the snapshot; returns the dashboard."""
+    pages = _t(spark, data_dir, "search_pages")
+    if as_of is None:
+        as_of = latest_date(SP.valid_posts(SP.page_posts(pages)), post_date("created_at"))
+    wh = fresh_warehouse(spark, data_dir, "daily", ("tweets", "token_counts"))
+    return PL.daily_refresh(wh, pages, _t(spark, data_dir, "countries"),
+                            _t(spark, data_dir, "stop_words"), as_of)

@@ -20,7 +20,7 @@ from trendlens.operators.quality import check_rules, tweet_write_rules
 from trendlens.plans.warehouse import Warehouse
 from trendlens.session import as_date, date_lit
 from trendlens.sources import search_pages as SP
-from trendlens.sources.countries_csv import validate_countries
+from trendlens.sources.countries_csv import read_countries_csv, to_table, validate_countries
 from trendlens.sources.sinks import write_dashboard_csv, write_quarantine
 
 
@@ -39,6 +39,13 @@ def init_warehouse(wh: Warehouse, countries: DataFrame) -> DataFrame:
     return wh.read("countries")
 
 
+def init_warehouse_from_csv(wh: Warehouse, path: str) -> DataFrame:
+    """Parse the headerless country file, validate it, reset the tables and load it."""
+    parsed = read_countries_csv(wh.spark, path)
+    validate_countries(parsed)
+    return init_warehouse(wh, to_table(parsed))
+
+
 # --- ingest ---------------------------------------------------------------------------
 def ingest_rows(pages: DataFrame) -> DataFrame:
     """Stored-post rows of all valid page posts (repeats kept), tagged by searched country."""
@@ -61,40 +68,49 @@ def ingest_posts(wh: Warehouse, pages: DataFrame) -> DataFrame:
     return batch
 
 
-def _merge(wh: Warehouse, batch: DataFrame, key: list[str]) -> None:
+def _merge(wh: Warehouse, batch: DataFrame, key: list[str], run_id: str | None = None) -> None:
     """Merge a one-row-per-key batch into ``tweets``, rewriting only affected dates.
 
     1. stage the batch in ``tweets_staging``;
     2. find the stored dates of matched keys (a key-only scan of ``tweets``);
     3. recompute those date partitions plus the batch's dates and stage the result;
     4. replace the partitions, dropping any that came out empty.
-    The merge is idempotent, so a rerun after a stop converges to the same table.
+    With a ``run_id`` the staged result is recorded before step 4, so a restart after a
+    stop re-applies the same partitions instead of merging into a half-replaced table.
     """
     wh.ensure("tweets")
-    wh.overwrite("tweets_staging", batch)
-    staged = wh.read("tweets_staging")
-    tweets = wh.read("tweets")
-    hit_dates = (tweets.select(*key, "tweet_date").join(staged.select(*key), key, "left_semi")
-                 .select("tweet_date"))
-    touched_df = hit_dates.unionByName(staged.select("tweet_date")).distinct()
-    touched = [r[0] for r in touched_df.collect()]
-    real = [d for d in touched if d is not None]
-    cond = F.col("tweet_date").isin(real) if real else F.lit(False)
-    if None in touched:
-        cond = cond | F.col("tweet_date").isNull()
-    affected = tweets.where(cond)
-    merged = P.merge_dates(affected, staged, key)
-    merged_staged = wh.stage(merged, "merge")
+    done = wh.done_steps(run_id) if run_id else set()
+    if "merge_staged" not in done:
+        wh.overwrite("tweets_staging", batch)
+        staged = wh.read("tweets_staging")
+        tweets = wh.read("tweets")
+        hit_dates = (tweets.select(*key, "tweet_date").join(staged.select(*key), key, "left_semi")
+                     .select("tweet_date"))
+        touched_df = wh.stage(hit_dates.unionByName(staged.select("tweet_date")).distinct(), "touched")
+        touched = [r[0] for r in touched_df.collect()]
+        real = [d for d in touched if d is not None]
+        cond = F.col("tweet_date").isin(real) if real else F.lit(False)
+        if None in touched:
+            cond = cond | F.col("tweet_date").isNull()
+        merged = P.merge_dates(tweets.where(cond), staged, key)
+        wh.stage(merged, "merge")
+        if run_id:
+            wh.mark_done(run_id, "merge_staged")
+    merged_staged = wh.spark.table(wh.name("_stage_merge"))
+    touched = [r[0] for r in wh.spark.table(wh.name("_stage_touched")).collect()]
     wh.replace_partitions("tweets", merged_staged, touched)
+    if run_id:
+        wh.mark_done(run_id, "merge")
     wh.drop_stage("merge")
+    wh.drop_stage("touched")
 
 
-def ingest_posts_upsert(wh: Warehouse, pages: DataFrame) -> DataFrame:
+def ingest_posts_upsert(wh: Warehouse, pages: DataFrame, run_id: str | None = None) -> DataFrame:
     """Merge landed pages into ``tweets`` by (tweet_id, country_id); returns the table."""
     quarantine_pages(wh, pages, "upsert")
     rows = ingest_rows(pages)
     check_rules(rows, tweet_write_rules(), key="tweet_id")
-    _merge(wh, P.upsert_batch(rows), ["tweet_id", "country_id"])
+    _merge(wh, P.upsert_batch(rows), ["tweet_id", "country_id"], run_id)
     return wh.read("tweets")
 
 
@@ -229,3 +245,25 @@ def _valid_iso(text) -> bool:
         return text is not None and len(text) == 10 and _dt.date.fromisoformat(text).isoformat() == text
     except ValueError:
         return False
+
+
+# --- the daily entry point --------------------------------------------------------------
+def daily_refresh(wh: Warehouse, pages: DataFrame, countries: DataFrame, stop_words: DataFrame,
+                  as_of, run_id: str | None = None, csv_path: str | None = None) -> DataFrame:
+    """One day's run: merge new pages, rebuild recent documents, rebuild the dashboard.
+
+    Each finished step is recorded under ``run_id``; a restart skips finished steps and
+    resumes the merge from its staged result, so nothing is counted twice.
+    """
+    day = as_date(as_of)
+    run_id = run_id or f"daily-{day.isoformat()}"
+    done = wh.done_steps(run_id)
+    if "merge" not in done:
+        ingest_posts_upsert(wh, pages, run_id)
+    if "docs" not in done:
+        since = day - _dt.timedelta(days=1)
+        replace_docs_since(wh, token_docs_from_posts(wh.read("tweets"), stop_words, since), since)
+        wh.mark_done(run_id, "docs")
+    rows = build_dashboard(wh, countries, day, csv_path=csv_path)
+    wh.mark_done(run_id, "dashboard")
+    return rows

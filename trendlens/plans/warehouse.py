@@ -152,9 +152,9 @@ class Warehouse:
 def _split_columns(ddl: str) -> list[str]:
     out, depth, cur = [], 0, ""
     for ch in ddl:
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         if ch == "," and depth == 0:
             out.append(cur)
