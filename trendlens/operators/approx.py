@@ -1,6 +1,8 @@
 """Approximate and sampled summaries that stay cheap over the full history.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``), merged map-side;
+* distinct counts use DataSketches HLL sketches (``hll_sketch_agg``), merged map-side;
+  their list mode keeps small groups exact, where a register collision would otherwise
+  cost a whole unit of a tiny count;
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``);
 * heavy hitters use the exact partial/final hash aggregate, whose per-task memory is
   bounded by spilling, so the estimate carries no error;
@@ -15,15 +17,16 @@ from pyspark.sql import functions as F
 from trendlens.functions.text import code_points
 from trendlens.operators.tokens import rank_within
 
-# Relative standard deviation of the HyperLogLog sketches (error well inside 5%).
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: about 0.8% relative standard error, 16 KiB per sketch.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(df: DataFrame, group: list[str], value: str, name: str,
-                    rsd: float = DISTINCT_RSD) -> DataFrame:
-    return df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
+                    lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def approx_length_quantiles(tweets: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
