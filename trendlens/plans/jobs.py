@@ -474,3 +474,37 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     wh = fresh_warehouse(spark, data_dir, "daily", ("tweets", "token_counts"))
     return PL.daily_refresh(wh, pages, _t(spark, data_dir, "countries"),
                             _t(spark, data_dir, "stop_words"), as_of)
+
+
+# --- streaming ------------------------------------------------------------------------------
+def _stream_all_pages(spark: SparkSession, data_dir: str):
+    """Stream every landed page of the snapshot through a fresh ingest and return it."""
+    from trendlens.streaming.pages import PageStream
+    stream = PageStream(spark, new_run_dir(spark, "stream"), _t(spark, data_dir, "stop_words"))
+    stream.run_to_end(data_dir, file_glob="search_pages*.parquet")
+    return stream
+
+
+def streaming_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts stored by the continuous ingest: one row per (post, country), first arrival."""
+    return _stream_all_pages(spark, data_dir).stored_posts()
+
+
+def streaming_daily_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily word counts kept current by the continuous ingest."""
+    return _stream_all_pages(spark, data_dir).counts()
+
+
+def streaming_trending_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-day sliding-window top ten per country, refreshed per micro-batch."""
+    return _stream_all_pages(spark, data_dir).windows()
+
+
+def streaming_token_docs_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily word documents upserted by (country, date) from the stream."""
+    return _stream_all_pages(spark, data_dir).documents()
+
+
+def streaming_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages and posts the stream rejected, each once."""
+    return _stream_all_pages(spark, data_dir).quarantined()
