@@ -508,3 +508,35 @@ def streaming_token_docs_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages and posts the stream rejected, each once."""
     return _stream_all_pages(spark, data_dir).quarantined()
+
+
+# --- vocabulary comparisons ----------------------------------------------------------------
+def _country_tf(spark: SparkSession, data_dir: str) -> DataFrame:
+    from trendlens.operators.similarity import country_term_freq
+    tweets = _t(spark, data_dir, "tweets").where(F.col("country_id").isNotNull())
+    return country_term_freq(_words(spark, data_dir, tweets, ("country_id",)))
+
+
+def tfidf_country_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each country's most characteristic words by tf-idf over all stored posts."""
+    from trendlens.operators.similarity import tfidf_terms
+    return tfidf_terms(_country_tf(spark, data_dir), k)
+
+
+def country_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine similarity of every pair of countries' word totals."""
+    from trendlens.operators.similarity import cosine_similarity
+    return cosine_similarity(_country_tf(spark, data_dir))
+
+
+def token_cooccurrence(spark: SparkSession, data_dir: str, as_of=None, min_n: int = 3,
+                       k: int = 20) -> DataFrame:
+    """Word pairs sharing the most posts per country over the last two days."""
+    from trendlens.operators.similarity import cooccurring_pairs
+    tweets = _t(spark, data_dir, "tweets")
+    end = _tweets_as_of(tweets, as_of)
+    rows = (tweets.where(F.col("country_id").isNotNull()
+                         & F.col("tweet_date").between(F.lit(end - _dt.timedelta(days=1)), F.lit(end)))
+            .withColumn("_row", F.monotonically_increasing_id()))
+    words = _words(spark, data_dir, rows, ("_row", "country_id"))
+    return cooccurring_pairs(words, ["_row", "country_id"], min_n, k)
