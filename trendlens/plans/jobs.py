@@ -540,3 +540,84 @@ def token_cooccurrence(spark: SparkSession, data_dir: str, as_of=None, min_n: in
             .withColumn("_row", F.monotonically_increasing_id()))
     words = _words(spark, data_dir, rows, ("_row", "country_id"))
     return cooccurring_pairs(words, ["_row", "country_id"], min_n, k)
+
+
+# --- the mention graph ----------------------------------------------------------------------
+def author_mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by PageRank over the mention graph."""
+    from trendlens.operators.graph import mention_edges, pagerank
+    return pagerank(mention_edges(_t(spark, data_dir, "tweets"), _t(spark, data_dir, "users")))
+
+
+def mention_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of accounts connected by mentions in either direction."""
+    from trendlens.operators.graph import connected_components, mention_edges
+    return connected_components(mention_edges(_t(spark, data_dir, "tweets"), _t(spark, data_dir, "users")))
+
+
+def near_duplicate_posts(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of different posts of a country with nearly the same word set."""
+    from trendlens.operators.similarity import near_duplicates
+    tweets = _t(spark, data_dir, "tweets").where(F.col("country_id").isNotNull())
+    texts = tweets.groupBy("country_id", "tweet_id").agg(F.max("tweet").alias("tweet"))
+    words = _words(spark, data_dir, texts, ("country_id", "tweet_id"))
+    return near_duplicates(words.select(F.col("country_id").alias("country"), "tweet_id", "token"), threshold)
+
+
+# --- learning ---------------------------------------------------------------------------------
+def country_from_tokens_nb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the country of each newly landed post from its words (naive Bayes)."""
+    from trendlens.functions.text import clean_text
+    from trendlens.operators.learn import naive_bayes_predict, naive_bayes_train
+    stops = _t(spark, data_dir, "stop_words")
+    train = _t(spark, data_dir, "tweets").where(F.col("country_id").isNotNull())
+    model = naive_bayes_train(TK.tokenize(train, stops, country=None, keep=["country_id"]), train)
+    posts = _valid_posts(spark, data_dir).select(
+        "page_id", F.col("pos").alias("post_pos"), clean_text("text").alias("tweet"))
+    test_tokens = TK.tokenize(posts, stops, country=None, keep=["page_id", "post_pos"])
+    key = ["page_id", "post_pos"]
+    out = naive_bayes_predict(model, test_tokens.select(*key, "token"), posts.select(*key), key)
+    return out.select("page_id", F.col("post_pos").alias("pos"), "predicted", "log_score")
+
+
+def _trending_targets(daily: DataFrame, end, min_count: int = 2, k: int = 10) -> DataFrame:
+    """The two-day top ten per country (daily counts >= min_count, summed)."""
+    recent = daily.where(F.col("date").between(F.lit(end - _dt.timedelta(days=1)), F.lit(end))
+                         & (F.col("n") >= min_count))
+    totals = recent.groupBy("country", "token").agg(F.sum("n").alias("total"))
+    return TK.top_k(totals, ["country"], "total", k).select("country", "token")
+
+
+def trend_forecast(spark: SparkSession, data_dir: str, as_of=None, history_days: int = 14) -> DataFrame:
+    """Tomorrow's expected count of each currently trending word, from a linear trend."""
+    from trendlens.operators.learn import forecast_next_day
+    tweets = _t(spark, data_dir, "tweets")
+    end = _tweets_as_of(tweets, as_of)
+    start = end - _dt.timedelta(days=history_days - 1)
+    daily = _daily(spark, data_dir, tweets.where(F.col("tweet_date").between(F.lit(start), F.lit(end))))
+    out = forecast_next_day(daily, _trending_targets(daily, end), end, history_days)
+    return out.select("country", "token", "today", "slope", "forecast",
+                      F.lit(end + _dt.timedelta(days=1)).alias("for_date"))
+
+
+def topic_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Topics of stored posts by k-means over tf-idf vectors, named by their top words."""
+    from trendlens.operators.learn import topic_clusters as cluster
+    tweets = _t(spark, data_dir, "tweets").where(F.col("country_id").isNotNull())
+    posts = tweets.groupBy("tweet_id").agg(F.max("tweet").alias("tweet"), F.first("country_id").alias("country_id"))
+    words = _words(spark, data_dir, posts, ("tweet_id", "country_id"))
+    docs = words.groupBy(F.col("tweet_id").alias("doc")).agg(F.collect_list("token").alias("tokens"))
+    return cluster(docs, k)
+
+
+def token_embeddings(spark: SparkSession, data_dir: str, size: int = 32) -> DataFrame:
+    """Word vectors learned from word order in stored posts, with each word's total."""
+    from trendlens.operators.learn import word_vectors
+    tweets = _t(spark, data_dir, "tweets").where(F.col("country_id").isNotNull())
+    words = _words(spark, data_dir, tweets.withColumn("_row", F.monotonically_increasing_id()),
+                   ("_row", "country_id"))
+    sentences = words.groupBy("_row").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "token"))), lambda x: x["token"]).alias("tokens"))
+    vectors = word_vectors(sentences, size)
+    totals = words.groupBy("token").agg(F.count(F.lit(1)).alias("total"))
+    return vectors.join(totals, "token").select("token", "total", "vector")
