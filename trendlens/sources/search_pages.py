@@ -33,10 +33,12 @@ def page_posts(pages: DataFrame) -> DataFrame:
     Pages without ``data`` or with an empty array give no rows; landed-twice pages give
     their rows twice. ``fetched_at`` is kept for the jobs that need arrival order.
     """
-    parsed = parse_pages(pages).where(~F.col("bad_json"))
-    exploded = parsed.select(
-        "page_id", "query_country", "fetched_at",
-        F.posexplode("parsed.data").alias("pos", "post"))
+    # A body that does not parse has no ``data``, so it yields no posts without a separate
+    # filter; the outer explode keeps the JSON parse to a single evaluation per page.
+    parsed = pages.withColumn("data", F.from_json("body", schemas.PAGE_BODY, PARSE_OPTIONS)["data"])
+    exploded = (parsed.select("page_id", "query_country", "fetched_at",
+                              F.posexplode_outer("data").alias("pos", "post"))
+                .where(F.col("pos").isNotNull()))
     return exploded.select(
         "page_id", F.col("pos").cast("int").alias("pos"), "query_country",
         F.col("post.id").alias("id"),
