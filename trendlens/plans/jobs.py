@@ -604,7 +604,8 @@ def topic_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame
     """Topics of stored posts by k-means over tf-idf vectors, named by their top words."""
     from trendlens.operators.learn import topic_clusters as cluster
     tweets = _t(spark, data_dir, "tweets").where(F.col("country_id").isNotNull())
-    posts = tweets.groupBy("tweet_id").agg(F.max("tweet").alias("tweet"), F.first("country_id").alias("country_id"))
+    # One document per post id: its greatest text, tagged with its smallest country name.
+    posts = tweets.groupBy("tweet_id").agg(F.max("tweet").alias("tweet"), F.min("country_id").alias("country_id"))
     words = _words(spark, data_dir, posts, ("tweet_id", "country_id"))
     docs = words.groupBy(F.col("tweet_id").alias("doc")).agg(F.collect_list("token").alias("tokens"))
     return cluster(docs, k)
