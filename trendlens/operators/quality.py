@@ -15,15 +15,24 @@ class RuleViolation(ValueError):
     """Raised when data breaks a rule that must hold before a write."""
 
 
+def first_broken(rules: list[tuple[str, Column]]) -> Column:
+    """The name of the first rule a row breaks (a NULL test counts as broken), else NULL."""
+    expr = None
+    for rule, ok in rules:
+        broken = ~F.coalesce(ok, F.lit(False))
+        expr = F.when(broken, F.lit(rule)) if expr is None else expr.when(broken, F.lit(rule))
+    return expr
+
+
 def fail_on_first(df: DataFrame, rules: list[tuple[str, Column]], name_col: str) -> None:
-    """Raise naming the first row (by ``name_col``) that breaks a rule.
+    """Raise naming a row (by ``name_col``) that breaks a rule, and the rule.
 
-    Only one offending row is brought back, so the check costs one filtered scan.
+    All rules are tested in one filtered scan that stops at the first offending row.
     """
-    for rule, ok in rules:
-        bad = df.where(~F.coalesce(ok, F.lit(False))).select(F.col(name_col).cast("string")).limit(1).collect()
-        if bad:
-            raise RuleViolation(f"{rule}: {bad[0][0]!r}")
+    bad = (df.select(first_broken(rules).alias("_rule"), F.col(name_col).cast("string").alias("_name"))
+           .where(F.col("_rule").isNotNull()).limit(1).collect())
+    if bad:
+        raise RuleViolation(f"{bad[0]['_rule']}: {bad[0]['_name']!r}")
 
 
 def check_rules(df: DataFrame, rules: list[tuple[str, Column]], key: str) -> None:
@@ -49,22 +58,34 @@ def tweet_column_rules() -> list[tuple[str, Column]]:
 def validate_tweets(tweets: DataFrame) -> DataFrame:
     """One row per (distinct row value, broken rule) with the number of identical rows."""
     cols = tweets.columns
-    grouped = tweets.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows"))
-    broken = F.array_compact(F.array(*[F.when(~ok, F.lit(rule)) for rule, ok in tweet_column_rules()]))
+    rules = tweet_column_rules()
+    # Only rows breaking a rule are grouped, so clean rows never reach the shuffle.
+    any_broken = F.lit(False)
+    for _, ok in rules:
+        any_broken = any_broken | ~ok
+    grouped = tweets.where(any_broken).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows"))
+    broken = F.array_compact(F.array(*[F.when(~ok, F.lit(rule)) for rule, ok in rules]))
     return (grouped.select("tweet_id", "country_id", "tweet_date", "n_rows",
                            F.explode(broken).alias("rule"))
             .select("tweet_id", "country_id", "tweet_date", "rule", "n_rows"))
 
 
 def duplicate_report(tweets: DataFrame) -> DataFrame:
-    """Keys (tweet_id, country_id) stored more than once, exact repeats vs conflicting rows."""
-    row = F.struct(*[F.col(c) for c in tweets.columns])  # never NULL, so all-NULL rows count
-    return (tweets.groupBy("tweet_id", "country_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct(row).alias("n_distinct"),
-                 F.count_distinct("tweet_date").alias("n_dates"),
-                 F.count_distinct("tweet").alias("n_texts"))
-            .where(F.col("n_rows") > 1))
+    """Keys (tweet_id, country_id) stored more than once, exact repeats vs conflicting rows.
+
+    Keys are counted first; only rows of repeated keys (a small share) are then reduced to
+    distinct whole rows, from which the distinct dates and texts are counted per key.
+    """
+    key = ["tweet_id", "country_id"]
+    repeated = (tweets.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1))
+    rows = tweets.join(repeated.select(*key), [tweets[k].eqNullSafe(repeated[k]) for k in key], "left_semi")
+    distinct_rows = rows.groupBy(*tweets.columns).agg(F.count(F.lit(1)).alias("_c"))
+    per_key = distinct_rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.count_distinct("tweet_date").alias("n_dates"),
+        F.count_distinct("tweet").alias("n_texts"))
+    joined = repeated.join(per_key, [repeated[k].eqNullSafe(per_key[k]) for k in key])
+    return joined.select(*[repeated[k] for k in key], "n_rows", "n_distinct", "n_dates", "n_texts")
 
 
 def orphan_authors(tweets: DataFrame, users: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ def replace_docs_since(wh: Warehouse, docs: DataFrame, since) -> None:
     wh.ensure("token_counts")
     staged = wh.stage(with_doc_ids(docs), "docs")
     start = as_date(since).isoformat()
-    old = [r[0] for r in wh.read("token_counts").select("date").distinct().collect()]
+    old = wh.partitions("token_counts")
     touched = [d for d in old if _valid_iso(d) and d >= start]
     touched += [r[0] for r in staged.select("date").distinct().collect()]
     wh.replace_partitions("token_counts", staged, sorted(set(touched)))
@@ -231,8 +231,11 @@ def trending_from_pages(pages: DataFrame, countries: DataFrame, stop_words: Data
     """
     end = as_date(as_of)
     start = end - _dt.timedelta(days=days - 1)
-    posts = P.upsert_batch(ingest_rows(pages))
-    recent = posts.where(F.col("tweet_date").between(date_lit(start), date_lit(end)))
+    # The newest copy of a post decides its date, so copies older than the window can be
+    # dropped before the per-key reduction (the newest copy, if in the window, survives);
+    # the upper bound applies after it, so a post whose newest copy is later drops out.
+    rows = ingest_rows(pages).where(F.col("tweet_date") >= date_lit(start))
+    recent = P.upsert_batch(rows).where(F.col("tweet_date") <= date_lit(end))
     words = TK.tokenize(recent, stop_words, keep=["country_id", "tweet_date"])
     counts = TK.daily_counts(words, min_count=min_count)
     totals = counts.groupBy("country", "token").agg(F.sum("n").cast("long").alias("total"))

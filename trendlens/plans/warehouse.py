@@ -116,6 +116,18 @@ class Warehouse:
             if value not in present:
                 self.drop_partition(table, value)
 
+    def partitions(self, table: str) -> list:
+        """Partition values of a table, from the catalog (no data is read)."""
+        part = DDL[table][1]
+        out = []
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect():
+            text = row[0].split("=", 1)[1]
+            out.append(None if text == "__HIVE_DEFAULT_PARTITION__" else _unescape(text))
+        if part == "tweet_date":
+            import datetime as _dt
+            out = [None if v is None else _dt.date.fromisoformat(v) for v in out]
+        return out
+
     def drop_partition(self, table: str, value) -> None:
         part = DDL[table][1]
         if value is None:
@@ -166,5 +178,11 @@ def _split_columns(ddl: str) -> list[str]:
     return [c.strip() for c in out]
 
 
+def _unescape(text: str) -> str:
+    """Undo the %XX escaping of partition directory names."""
+    from urllib.parse import unquote
+    return unquote(text)
+
+
 def _sql_text(value: str) -> str:
     return str(value).replace("\\", "\\\\").replace("'", "\\'")
