@@ -31,7 +31,7 @@ def _in_window(tweets: DataFrame, as_of, days: int = 2) -> DataFrame:
     return _with_country(tweets).where(F.col("tweet_date").between(date_lit(start), date_lit(end)))
 
 
-def _pieces(tweets: DataFrame, keep: list[str]) -> DataFrame:
+def whitespace_pieces(tweets: DataFrame, keep: list[str]) -> DataFrame:
     """Pieces of each text split at runs of white space."""
     return tweets.select(*keep, F.explode(F.split("tweet", WHITESPACE_RUN, -1)).alias("piece")) \
         .where(F.col("piece") != "")
@@ -154,7 +154,7 @@ def text_length_stats(tweets: DataFrame) -> DataFrame:
 
 
 def hashtag_trends(tweets: DataFrame, as_of, days: int = 2, k: int = 10) -> DataFrame:
-    pieces = _pieces(_in_window(tweets, as_of, days), ["country_id"])
+    pieces = whitespace_pieces(_in_window(tweets, as_of, days), ["country_id"])
     tags = pieces.where(F.col("piece").rlike(HASHTAG_PIECE)).select(
         F.col("country_id").alias("country"), F.lower(F.substring("piece", 2, 1 << 30)).alias("hashtag"))
     counts = tags.groupBy("country", "hashtag").agg(F.count(F.lit(1)).alias("n"))
@@ -164,7 +164,7 @@ def hashtag_trends(tweets: DataFrame, as_of, days: int = 2, k: int = 10) -> Data
 
 def mentions(tweets: DataFrame, keep: list[str]) -> DataFrame:
     """One row per mention piece: the ``keep`` columns and ``handle`` (lower case)."""
-    pieces = _pieces(tweets, keep)
+    pieces = whitespace_pieces(tweets, keep)
     return pieces.where(F.col("piece").rlike(MENTION_PIECE)).select(
         *keep, F.lower(F.regexp_extract("piece", MENTION_PIECE, 1)).alias("handle"))
 
@@ -180,7 +180,7 @@ def mention_trends(tweets: DataFrame, users: DataFrame, k: int = 10) -> DataFram
 
 
 def link_hosts(tweets: DataFrame) -> DataFrame:
-    pieces = _pieces(_with_country(tweets), ["country_id", "tweet_id"])
+    pieces = whitespace_pieces(_with_country(tweets), ["country_id", "tweet_id"])
     links = pieces.where(F.col("piece").rlike(LINK_PIECE)).select(
         "country_id", "tweet_id",
         F.lower(F.regexp_extract("piece", r"(?i)\Ahttps?://([^/?#]*)", 1)).alias("host"))

@@ -622,3 +622,33 @@ def token_embeddings(spark: SparkSession, data_dir: str, size: int = 32) -> Data
     vectors = word_vectors(sentences, size)
     totals = words.groupBy("token").agg(F.count(F.lit(1)).alias("total"))
     return vectors.join(totals, "token").select("token", "total", "vector")
+
+
+# --- cross-country views ---------------------------------------------------------------------
+def shared_trends(spark: SparkSession, data_dir: str, as_of=None, days: int = 2, k: int = 10) -> DataFrame:
+    """Words in the dashboard top ten of two or more countries, with those countries."""
+    docs = _t(spark, data_dir, "token_counts")
+    top = TR.top_tokens_long(docs, _docs_as_of(docs, as_of), days, k)
+    return (top.groupBy("token").agg(F.array_sort(F.collect_set("country")).alias("countries"),
+                                      F.sum("total").cast("long").alias("total"))
+            .select("token", F.size("countries").cast("long").alias("n_countries"), "countries", "total")
+            .where(F.col("n_countries") >= 2))
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str, as_of=None, k: int = 10, min_today: int = 3,
+                   baseline_days: int = 7) -> DataFrame:
+    """Hashtags whose use on the latest day jumps most above their weekly average."""
+    tweets = _t(spark, data_dir, "tweets")
+    end = _tweets_as_of(tweets, as_of)
+    start = end - _dt.timedelta(days=baseline_days)
+    rows = tweets.where(F.col("country_id").isNotNull() & F.col("tweet_date").between(F.lit(start), F.lit(end)))
+    tags = R.whitespace_pieces(rows, ["country_id", "tweet_date"]).where(F.col("piece").rlike(R.HASHTAG_PIECE)).select(
+        F.col("country_id").alias("country"), "tweet_date",
+        F.lower(F.substring("piece", 2, 1 << 30)).alias("hashtag"))
+    per = tags.groupBy("country", "hashtag").agg(
+        F.count_if(F.col("tweet_date") == F.lit(end)).alias("today"),
+        (F.count_if(F.col("tweet_date") < F.lit(end)) / baseline_days).cast("double").alias("baseline"))
+    scored = per.where(F.col("today") >= min_today).withColumn(
+        "score", ((F.col("today") + 1) / (F.col("baseline") + 1)).cast("double"))
+    ranked = TK.rank_within(scored, ["country"], [F.desc("score"), F.asc("hashtag")], k)
+    return ranked.select("country", F.col("rank").cast("int").alias("rank"), "hashtag", "today", "baseline", "score")
