@@ -52,6 +52,13 @@ def ingest_rows(pages: DataFrame) -> DataFrame:
     return SP.post_rows(SP.page_posts(pages))
 
 
+def stage_pages(wh: Warehouse, pages: DataFrame, label: str) -> DataFrame:
+    """Parse landed pages once into a scratch table of this run; later steps read it."""
+    if "data" in pages.columns:
+        return pages
+    return wh.stage(SP.parsed_pages(pages), f"pages_{label}")
+
+
 def quarantine_pages(wh: Warehouse, pages: DataFrame, label: str) -> None:
     write_quarantine(SP.quarantine(pages), wh.path("quarantine", label))
 
@@ -61,6 +68,7 @@ def ingest_posts(wh: Warehouse, pages: DataFrame) -> DataFrame:
 
     Invalid pages and posts are written to the quarantine folder. Returns the batch.
     """
+    pages = stage_pages(wh, pages, "ingest")
     quarantine_pages(wh, pages, "ingest")
     batch = wh.stage(ingest_rows(pages), "ingest_batch")
     check_rules(batch, tweet_write_rules(), key="tweet_id")
@@ -107,18 +115,21 @@ def _merge(wh: Warehouse, batch: DataFrame, key: list[str], run_id: str | None =
 
 def ingest_posts_upsert(wh: Warehouse, pages: DataFrame, run_id: str | None = None) -> DataFrame:
     """Merge landed pages into ``tweets`` by (tweet_id, country_id); returns the table."""
+    pages = stage_pages(wh, pages, "upsert")
     quarantine_pages(wh, pages, "upsert")
     rows = ingest_rows(pages)
     check_rules(rows, tweet_write_rules(), key="tweet_id")
     _merge(wh, P.upsert_batch(rows), ["tweet_id", "country_id"], run_id)
+    wh.drop_stage("pages_upsert")
     return wh.read("tweets")
 
 
 def posts_upsert_by_id(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Merge keyed by tweet_id alone, updating only the date of known posts."""
-    rows = ingest_rows(pages)
+    rows = ingest_rows(stage_pages(wh, pages, "upsert_id"))
     check_rules(rows, tweet_write_rules(), key="tweet_id")
     _merge(wh, P.staging_by_id(rows), ["tweet_id"])
+    wh.drop_stage("pages_upsert_id")
     return wh.read("tweets")
 
 

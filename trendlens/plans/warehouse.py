@@ -90,8 +90,15 @@ class Warehouse:
 
     # writes ------------------------------------------------------------------------
     def _ordered(self, table: str, df: DataFrame) -> DataFrame:
+        """Columns in table order; partitioned writes are rebalanced by the partition column.
+
+        The rebalance hint lets adaptive execution coalesce small date groups into few files
+        and split a very large date across several tasks.
+        """
         cols = [c.strip().split(" ")[0] for c in _split_columns(DDL[table][0])]
-        return df.select(*cols)
+        out = df.select(*cols)
+        part = DDL[table][1]
+        return out.hint("rebalance", part) if part else out
 
     def append(self, table: str, df: DataFrame) -> None:
         self.create(table)

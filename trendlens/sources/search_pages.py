@@ -27,15 +27,31 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                         | F.col(f"parsed.{schemas.CORRUPT}").isNotNull()))
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages with their parsed parts, ready to stage so the JSON is parsed only once.
+
+    Columns: page_id, query_country, fetched_at, bad_json, data (posts), users (authors) and
+    body, kept only for pages that did not parse (the quarantine needs their raw text).
+    """
+    p = parse_pages(pages)
+    return p.select("page_id", "query_country", "fetched_at", "bad_json",
+                    F.col("parsed.data").alias("data"), F.col("parsed.includes.users").alias("users"),
+                    F.when(F.col("bad_json"), F.col("body")).alias("body"))
+
+
 def page_posts(pages: DataFrame) -> DataFrame:
     """One row per element of ``data`` of every parseable page (``pos`` is 0-based).
 
     Pages without ``data`` or with an empty array give no rows; landed-twice pages give
     their rows twice. ``fetched_at`` is kept for the jobs that need arrival order.
+    Accepts raw landed pages or the output of ``parsed_pages``.
     """
-    # A body that does not parse has no ``data``, so it yields no posts without a separate
-    # filter; the outer explode keeps the JSON parse to a single evaluation per page.
-    parsed = pages.withColumn("data", F.from_json("body", schemas.PAGE_BODY, PARSE_OPTIONS)["data"])
+    if "data" in pages.columns:
+        parsed = pages
+    else:
+        # A body that does not parse has no ``data``, so it yields no posts without a
+        # separate filter; the outer explode keeps the parse to one evaluation per page.
+        parsed = pages.withColumn("data", F.from_json("body", schemas.PAGE_BODY, PARSE_OPTIONS)["data"])
     exploded = (parsed.select("page_id", "query_country", "fetched_at",
                               F.posexplode_outer("data").alias("pos", "post"))
                 .where(F.col("pos").isNotNull()))
@@ -73,14 +89,15 @@ def valid_posts(posts: DataFrame) -> DataFrame:
 def quarantine(pages: DataFrame) -> DataFrame:
     """Every page or post ingestion rejects, with the raw item and the reason.
 
-    Columns: page_id, pos (NULL for a whole page), post_id, reason, raw.
+    Columns: page_id, pos (NULL for a whole page), post_id, reason, raw. Accepts raw
+    landed pages or the output of ``parsed_pages``.
     """
-    parsed = parse_pages(pages)
+    parsed = pages if "data" in pages.columns else parsed_pages(pages)
     bad_pages = parsed.where("bad_json").select(
         "page_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("post_id"),
         F.lit("bad_json").alias("reason"), F.col("body").alias("raw"))
     posts = (parsed.where(~F.col("bad_json"))
-             .select("page_id", F.posexplode("parsed.data").alias("pos", "post"))
+             .select("page_id", F.posexplode("data").alias("pos", "post"))
              .select("page_id", F.col("pos").cast("int").alias("pos"), "post.*",
                      F.to_json("post").alias("raw")))
     bad_posts = (posts.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
@@ -100,8 +117,8 @@ def post_rows(posts: DataFrame) -> DataFrame:
 
 def page_users(pages: DataFrame) -> DataFrame:
     """Author entries (``includes.users``) of parseable pages with the page's arrival order."""
-    parsed = parse_pages(pages).where(~F.col("bad_json"))
-    return (parsed.select("page_id", "fetched_at", F.explode("parsed.includes.users").alias("u"))
+    parsed = (pages if "data" in pages.columns else parsed_pages(pages)).where(~F.col("bad_json"))
+    return (parsed.select("page_id", "fetched_at", F.explode("users").alias("u"))
             .select("page_id", "fetched_at", F.col("u.id").alias("user_id"),
                     F.col("u.username").alias("user_name"))
             .where(F.col("user_id").isNotNull()))
