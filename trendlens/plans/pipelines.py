@@ -12,7 +12,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens import schemas
 from trendlens.operators import posts as P
 from trendlens.operators import tokens as TK
 from trendlens.operators import trends as TR

@@ -62,10 +62,13 @@ class PageStream:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         bid = F.lit(batch_id).cast("long")
 
-        SP.quarantine(pages).withColumn("batch_id", bid) \
+        # The batch is parsed once and kept for the two uses below; a micro-batch is bounded
+        # by the trigger size, and a lost block is recomputed from the batch's files.
+        parsed = SP.parsed_pages(pages).persist()
+        SP.quarantine(parsed).withColumn("batch_id", bid) \
             .write.mode("overwrite").partitionBy("batch_id").parquet(self.path("quarantine"))
 
-        posts = SP.valid_posts(SP.page_posts(pages))
+        posts = SP.valid_posts(SP.page_posts(parsed))
         rows = posts.select(
             F.col("id").alias("tweet_id"), "author_id", clean_text("text").alias("tweet"),
             post_date("created_at").alias("tweet_date"), F.col("query_country").alias("country_id"),
@@ -83,6 +86,7 @@ class PageStream:
         TK.daily_counts(words).withColumn("batch_id", bid) \
             .write.mode("overwrite").partitionBy("batch_id").parquet(self.path("count_deltas"))
 
+        parsed.unpersist()
         touched = [r[0] for r in added.select("tweet_date").distinct().collect() if r[0] is not None]
         if touched:
             self._refresh_docs(touched)
