@@ -51,7 +51,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database or "trendlens_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/db'")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
     # names and paths -------------------------------------------------------------
     def name(self, table: str) -> str:
@@ -117,7 +116,18 @@ class Warehouse:
         """
         self.create(table)
         part = DDL[table][1]
-        self._ordered(table, df).write.insertInto(self.name(table), overwrite=True)
+        # insertInto ignores the writer option, so the session value is switched for this
+        # write only and the caller's setting is restored afterwards.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            self._ordered(table, df).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            if before is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, before)
         present = {r[0] for r in df.select(part).distinct().collect()}
         for value in touched:
             if value not in present:

@@ -30,6 +30,12 @@ POSTS_SCHEMA = "tweet_id string, author_id string, tweet string, tweet_date date
 DELTAS_SCHEMA = "country string, date date, token string, n long, batch_id long"
 
 
+def overwrite_partitions(df: DataFrame, column: str, path: str) -> None:
+    """Replace only the partitions of ``path`` present in ``df`` (idempotent on replay)."""
+    (df.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy(column).parquet(path))
+
+
 class PageStream:
     """Paths and processing of one streaming ingest rooted at ``root``."""
 
@@ -58,15 +64,13 @@ class PageStream:
 
     # -- one micro-batch -------------------------------------------------------------
     def process(self, pages: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         bid = F.lit(batch_id).cast("long")
 
         # The batch is parsed once and kept for the two uses below; a micro-batch is bounded
         # by the trigger size, and a lost block is recomputed from the batch's files.
         parsed = SP.parsed_pages(pages).persist()
-        SP.quarantine(parsed).withColumn("batch_id", bid) \
-            .write.mode("overwrite").partitionBy("batch_id").parquet(self.path("quarantine"))
+        overwrite_partitions(SP.quarantine(parsed).withColumn("batch_id", bid), "batch_id",
+                             self.path("quarantine"))
 
         posts = SP.valid_posts(SP.page_posts(parsed))
         rows = posts.select(
@@ -78,13 +82,13 @@ class PageStream:
         earlier = self.posts().where(F.col("batch_id") < batch_id).select("tweet_id", "country_id")
         new = (first.join(earlier, ["tweet_id", "country_id"], "left_anti")
                .select("tweet_id", "author_id", "tweet", "tweet_date", "country_id", bid.alias("batch_id")))
-        new.write.mode("overwrite").partitionBy("batch_id").parquet(self.path("posts"))
+        overwrite_partitions(new, "batch_id", self.path("posts"))
 
         added = self.posts().where(F.col("batch_id") == batch_id)
         words = TK.tokenize(added.where(F.col("country_id").isNotNull()), self.stop_words,
                             keep=["country_id", "tweet_date"])
-        TK.daily_counts(words).withColumn("batch_id", bid) \
-            .write.mode("overwrite").partitionBy("batch_id").parquet(self.path("count_deltas"))
+        overwrite_partitions(TK.daily_counts(words).withColumn("batch_id", bid), "batch_id",
+                             self.path("count_deltas"))
 
         parsed.unpersist()
         touched = [r[0] for r in added.select("tweet_date").distinct().collect() if r[0] is not None]
@@ -99,7 +103,7 @@ class PageStream:
     def _refresh_docs(self, dates: list[_dt.date]) -> None:
         kept = self.counts().where(F.col("date").isin(dates) & (F.col("n") >= self.min_count))
         docs = TK.token_docs(kept)
-        docs.write.mode("overwrite").partitionBy("date").parquet(self.path("docs"))
+        overwrite_partitions(docs, "date", self.path("docs"))
 
     def _refresh_windows(self, dates: list[_dt.date]) -> None:
         ends = sorted({d + _dt.timedelta(days=i) for d in dates for i in range(self.days)})
@@ -112,8 +116,9 @@ class PageStream:
                   .join(has_count, "window_end", "left_semi")
                   .groupBy("window_end", "country", "token").agg(F.sum("n").cast("long").alias("total")))
         ranked = TK.top_k(totals, ["window_end", "country"], "total", self.k)
-        ranked.select("country", F.col("rank").cast("int").alias("rank"), "token", "total", "window_end") \
-            .write.mode("overwrite").partitionBy("window_end").parquet(self.path("windows"))
+        overwrite_partitions(
+            ranked.select("country", F.col("rank").cast("int").alias("rank"), "token", "total", "window_end"),
+            "window_end", self.path("windows"))
 
     # -- running -------------------------------------------------------------------------
     def start(self, landing: str, max_files_per_trigger: int | None = None, available_now: bool = True,
