@@ -198,21 +198,15 @@ def build_token_docs(wh: Warehouse, stop_words: DataFrame, as_of, min_count: int
 
 def backfill_token_docs(wh: Warehouse, stop_words: DataFrame, min_count: int = 2) -> DataFrame:
     """Rebuild the documents of every date from all stored posts; replace the whole store."""
-    docs = wh.stage(with_doc_ids(token_docs_from_posts(wh.read("tweets"), stop_words, None, min_count)),
-                    "backfill")
-    wh.drop("token_counts")
-    wh.append("token_counts", docs)
-    wh.drop_stage("backfill")
+    docs = with_doc_ids(token_docs_from_posts(wh.read("tweets"), stop_words, None, min_count))
+    wh.replace_all("token_counts", docs, "backfill")
     return wh.read("token_counts").select("country", "date", "tokens")
 
 
 def dedupe_token_docs(wh: Warehouse) -> DataFrame:
     """Keep only the latest document per (country, date); the store is rewritten."""
     from trendlens.operators.quality import latest_docs
-    kept = wh.stage(latest_docs(wh.read("token_counts")), "dedupe")
-    wh.drop("token_counts")
-    wh.append("token_counts", kept)
-    wh.drop_stage("dedupe")
+    wh.replace_all("token_counts", latest_docs(wh.read("token_counts")), "dedupe")
     return wh.read("token_counts")
 
 

@@ -145,6 +145,30 @@ class Warehouse:
             out = [None if v is None else _dt.date.fromisoformat(v) for v in out]
         return out
 
+    def replace_all(self, table: str, df: DataFrame, label: str) -> None:
+        """Replace a whole table from a staged copy of ``df``.
+
+        The copy is kept until the replacement has finished; if a run stops in between,
+        the next run finds the copy and applies it again instead of recomputing from a
+        half-written table.
+        """
+        self.create(table)
+        stage_name = self.name(f"_stage_{label}")
+        if not self.spark.catalog.tableExists(stage_name):
+            self.stage(df, label)
+        staged = self.spark.table(stage_name)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "static")
+        try:
+            self._ordered(table, staged).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            if before is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, before)
+        self.drop_stage(label)
+
     def drop_partition(self, table: str, value) -> None:
         part = DDL[table][1]
         if value is None:
