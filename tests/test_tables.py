@@ -54,13 +54,19 @@ def test_countries_csv_load_and_rejects(spark, sf, tmp_path):
     assert [(r[0], r[1], float(r[2]), float(r[3])) for r in rows] == [
         ("AA", "Alpha", 1.5, 2.25), ("BB", "Beta", -3.000001, 4.0)]
     for text, reason in [("AA,1,2,Alpha\nAA,3,4,Beta\n", "repeated"), ("AAA,1,2,Alpha\n", "over 2"),
-                         ("AA,x,2,Alpha\n", "non-numeric"), (",1,2,Alpha\n", "empty country_id")]:
+                         ("AA,x,2,Alpha\n", "non-numeric"), ("AA,x1.5,2,Alpha\n", "non-numeric"),
+                         (",1,2,Alpha\n", "empty country_id")]:
         bad = tmp_path / "bad.csv"
         bad.write_text(text)
         with pytest.raises(Exception, match=reason):
             pipelines.init_warehouse_from_csv(wh, str(bad))
     # A rejected file leaves the loaded table as it was.
     assert wh.read("countries").count() == 2
+    # An empty coordinate loads as NULL.
+    empty = tmp_path / "empty.csv"
+    empty.write_text("CC,,5.5,Gamma\n")
+    row = pipelines.init_warehouse_from_csv(wh, str(empty)).first()
+    assert row.latitude is None and float(row.longitude) == 5.5
 
 
 def test_upsert_is_idempotent(spark, sf):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from trendlens.operators.quality import fail_on_first
 
-NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# A coordinate field: empty (no coordinate) or a plain decimal number.
+OPTIONAL_NUMBER = r"\A([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))?\z"
 
 
 def trim(col):
@@ -50,8 +51,8 @@ def validate_countries(parsed: DataFrame) -> None:
         ("empty country_name", F.coalesce(F.col("country_name"), F.lit("")) != ""),
         ("country_id over 2 characters", F.length("country_id") <= 2),
         ("country_name over 50 characters", F.length("country_name") <= 50),
-        ("non-numeric latitude", F.col(lat).isNull() | F.col(lat).cast("string").rlike(NUMBER)),
-        ("non-numeric longitude", F.col(lon).isNull() | F.col(lon).cast("string").rlike(NUMBER)),
+        ("non-numeric latitude", F.coalesce(F.col(lat).cast("string"), F.lit("")).rlike(OPTIONAL_NUMBER)),
+        ("non-numeric longitude", F.coalesce(F.col(lon).cast("string"), F.lit("")).rlike(OPTIONAL_NUMBER)),
     ]
     if "n_fields" in cols:
         rules.insert(0, ("not four fields", F.col("n_fields") == 4))
