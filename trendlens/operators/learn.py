@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.tokens import rank_within
+from trendlens.session import materialize
 
 # Upper bound on the number of classes kept as constants in the scoring expression.
 MAX_CLASSES = 10_000
@@ -24,10 +25,11 @@ def naive_bayes_train(tokens: DataFrame, rows: DataFrame, label: str = "country_
     ``tokens`` has one row per word occurrence with its label; ``rows`` one row per training
     document. Returns the per-(token, class) counts and the per-class constants.
     """
-    counts = tokens.groupBy("token", F.col(label).alias("cls")).agg(F.count(F.lit(1)).alias("cnt"))
+    # The model table is used for the vocabulary, the class totals and every prediction.
+    counts = materialize(tokens.groupBy("token", F.col(label).alias("cls")).agg(F.count(F.lit(1)).alias("cnt")))
     vocab = counts.select("token").distinct()
     v = vocab.count()
-    per_class = tokens.groupBy(F.col(label).alias("cls")).agg(F.count(F.lit(1)).alias("tot"))
+    per_class = counts.groupBy("cls").agg(F.sum("cnt").alias("tot"))
     docs = rows.groupBy(F.col(label).alias("cls")).agg(F.count(F.lit(1)).alias("docs"))
     n_docs = rows.count()
     classes = (docs.join(per_class, "cls", "left").fillna(0, ["tot"])

@@ -33,6 +33,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds several branches of a plan, so it is not
+    recomputed per branch; it also cuts the lineage a lost executor would replay.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking its size; otherwise leave the join to Spark."""
     return F.broadcast(df) if df.count() <= max_rows else df
