@@ -140,3 +140,23 @@ def test_sample_is_uniform_size_and_real(spark, sf):
     assert sample.join(tweets.select(F.col("country_id").alias("country"), "tweet_id"),
                        ["country", "tweet_id"], "left_anti").count() == 0
     assert sorted(sample.collect()) == sorted(jobs.sample_posts_per_country(spark, sf).collect())
+
+
+def test_dashboard_csv_is_one_file(spark, sf, tmp_path):
+    from trendlens.operators import trends
+    from trendlens.sources.sinks import write_dashboard_csv
+    rows = trends.dashboard_from_docs(read_table(spark, sf, "token_counts"),
+                                      read_table(spark, sf, "countries"), "2024-03-30")
+    folder = tmp_path / "dash"
+    path = write_dashboard_csv(rows, str(folder))
+    csvs = [p for p in os.listdir(folder) if not p.startswith((".", "_"))]
+    assert csvs == ["country_tokens.csv"] and path.endswith("country_tokens.csv")
+    lines = (folder / "country_tokens.csv").read_text(encoding="utf-8").split("\n")
+    assert lines[0] == ",Country,Latitude,Longitude,Tokens" and lines[-1] == ""
+    body = lines[1:-1]
+    assert [line.split(",")[0] for line in body] == [str(i) for i in range(len(body))]
+    countries = [line.split(",")[1] for line in body]
+    assert countries == sorted(countries) and len(body) == rows.count()
+    # Written again, the folder still holds exactly one CSV file.
+    write_dashboard_csv(rows, str(folder))
+    assert [p for p in os.listdir(folder) if not p.startswith((".", "_"))] == ["country_tokens.csv"]

@@ -161,9 +161,8 @@ def dashboard_csv_export(spark: SparkSession, data_dir: str, as_of=None) -> Data
     """Write the dashboard as one CSV file and return its lines."""
     docs = _t(spark, data_dir, "token_counts")
     rows = TR.dashboard_from_docs(docs, _t(spark, data_dir, "countries"), _docs_as_of(docs, as_of))
-    folder = new_run_dir(spark, "dashboard-csv")
-    write_dashboard_csv(rows, folder)
-    return read_csv_lines(spark, folder)
+    path = write_dashboard_csv(rows, new_run_dir(spark, "dashboard-csv"))
+    return read_csv_lines(spark, path)
 
 
 def build_token_docs(spark: SparkSession, data_dir: str, as_of=None, min_count: int = 2) -> DataFrame:

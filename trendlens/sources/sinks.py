@@ -34,17 +34,32 @@ def dashboard_csv_lines(rows: DataFrame) -> DataFrame:
     return header.unionByName(body)
 
 
-def write_dashboard_csv(rows: DataFrame, folder: str) -> str:
-    """Overwrite ``folder`` with exactly one UTF-8 CSV file holding the dashboard."""
+CSV_NAME = "country_tokens.csv"
+
+
+def write_dashboard_csv(rows: DataFrame, folder: str, name: str = CSV_NAME) -> str:
+    """Overwrite ``folder`` with exactly one UTF-8 CSV file, ``name``, holding the dashboard.
+
+    The dashboard has at most one row per country, so it is written by a single task; the
+    part file that this write just produced is then given the file name the viewer reads.
+    """
     lines = dashboard_csv_lines(rows)
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
      .write.mode("overwrite").option("lineSep", "\n").text(folder))
-    return folder
+    spark = rows.sparkSession
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [st.getPath() for st in fs.listStatus(base) if st.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
+    fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(base, name))
+    return f"{folder.rstrip('/')}/{name}"
 
 
-def read_csv_lines(spark, folder: str) -> DataFrame:
-    """Lines of the dashboard CSV as (line_no, line), in file order."""
-    raw = spark.read.option("lineSep", "\n").text(folder)
+def read_csv_lines(spark, path: str) -> DataFrame:
+    """Lines of a CSV file as (line_no, line), in file order."""
+    raw = spark.read.option("lineSep", "\n").text(path)
     ordered = raw.withColumn("_o", F.monotonically_increasing_id())
     return ordered.select((F.row_number().over(Window.orderBy("_o")) - 1).cast("int").alias("line_no"),
                           F.col("value").alias("line"))
