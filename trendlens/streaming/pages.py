@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from trendlens import schemas
 from trendlens.functions.text import clean_text, post_date
 from trendlens.operators import tokens as TK
+from trendlens.session import broadcast_if_small
 from trendlens.sources import search_pages as SP
 
 POSTS_SCHEMA = "tweet_id string, author_id string, tweet string, tweet_date date, country_id string, batch_id long"
@@ -79,7 +80,11 @@ class PageStream:
             "fetched_at", "page_id", "pos")
         order = Window.partitionBy("tweet_id", "country_id").orderBy("fetched_at", "page_id", "pos")
         first = rows.withColumn("_r", F.row_number().over(order)).where("_r = 1")
-        earlier = self.posts().where(F.col("batch_id") < batch_id).select("tweet_id", "country_id")
+        # Earlier posts are first narrowed to this batch's keys with a broadcast semi-join,
+        # so the stored keys are only scanned, never shuffled, per micro-batch.
+        keys = broadcast_if_small(first.select("tweet_id", "country_id"))
+        earlier = (self.posts().where(F.col("batch_id") < batch_id).select("tweet_id", "country_id")
+                   .join(keys, ["tweet_id", "country_id"], "left_semi"))
         new = (first.join(earlier, ["tweet_id", "country_id"], "left_anti")
                .select("tweet_id", "author_id", "tweet", "tweet_date", "country_id", bid.alias("batch_id")))
         overwrite_partitions(new, "batch_id", self.path("posts"))
