@@ -660,24 +660,8 @@ def trending_by_language(spark: SparkSession, data_dir: str, as_of=None, days: i
     Posts are reduced to one per (id, country) as the merge stores them (newest date, then
     greatest text, author, language); a NULL language is its own group.
     """
-    from trendlens.functions.text import clean_text
     pages = _t(spark, data_dir, "search_pages")
-    posts = SP.valid_posts(SP.page_posts(pages))
     if as_of is None:
-        as_of = latest_date(posts, post_date("created_at"))
-    end = as_date(as_of)
-    start = end - _dt.timedelta(days=days - 1)
-    rows = posts.select(F.col("id").alias("tweet_id"), F.col("query_country").alias("country_id"),
-                        post_date("created_at").alias("tweet_date"), clean_text("text").alias("tweet"),
-                        "author_id", "lang").where(F.col("tweet_date") >= F.lit(start))
-    best = (rows.groupBy("tweet_id", "country_id")
-            .agg(F.max(F.struct("tweet_date", "tweet", "author_id", "lang")).alias("b"))
-            .select("country_id", "b.tweet_date", "b.tweet", "b.lang")
-            .where(F.col("tweet_date") <= F.lit(end)))
-    words = TK.tokenize(best, _t(spark, data_dir, "stop_words"), keep=["country_id", "lang", "tweet_date"])
-    daily = (words.groupBy("country_id", "lang", "tweet_date", "token").agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") >= min_count))
-    totals = daily.groupBy(F.col("country_id").alias("country"), "lang", "token").agg(
-        F.sum("n").cast("long").alias("total"))
-    ranked = TK.rank_within(totals, ["country", "lang"], [F.desc("total"), F.asc("token")], k)
-    return ranked.select("country", "lang", F.col("rank").cast("int").alias("rank"), "token", "total")
+        as_of = latest_date(SP.valid_posts(SP.page_posts(pages)), post_date("created_at"))
+    recent = PL.recent_posts_from_pages(pages, as_of, days, extra=("lang",))
+    return PL.trending_long(recent, _t(spark, data_dir, "stop_words"), ["country_id", "lang"], min_count, k)

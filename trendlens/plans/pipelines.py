@@ -21,6 +21,7 @@ from trendlens.session import as_date, date_lit
 from trendlens.sources import search_pages as SP
 from trendlens.sources.countries_csv import read_countries_csv, to_table, validate_countries
 from trendlens.sources.sinks import write_dashboard_csv, write_quarantine
+from trendlens.functions.text import clean_text, post_date
 
 
 
@@ -225,6 +226,30 @@ def build_dashboard(wh: Warehouse, countries: DataFrame, as_of, days: int = 2, k
     return rows
 
 
+def recent_posts_from_pages(pages: DataFrame, as_of, days: int = 2,
+                            extra: tuple[str, ...] = ()) -> DataFrame:
+    """Posts of the ``days`` dates ending at ``as_of``, one per (id, country) as a merge
+    into an empty posts table would store them (newest date, then greatest text, author).
+
+    ``extra`` page-post columns (such as ``lang``) ride along, taken from the chosen copy.
+    The newest copy of a post decides its date, so copies older than the window are
+    dropped before the per-key reduction (the newest copy, if in the window, survives);
+    the upper bound applies after it, so a post whose newest copy is later drops out.
+    """
+    end = as_date(as_of)
+    start = end - _dt.timedelta(days=days - 1)
+    posts = SP.valid_posts(SP.page_posts(pages))
+    rows = posts.select(
+        F.col("id").alias("tweet_id"), "author_id", clean_text("text").alias("tweet"),
+        post_date("created_at").alias("tweet_date"), F.col("query_country").alias("country_id"),
+        *extra).where(F.col("tweet_date") >= date_lit(start))
+    order = ["tweet_date", "tweet", "author_id", *extra]
+    best = F.max(F.struct(*order)).alias("_b")
+    return (rows.groupBy("tweet_id", "country_id").agg(best)
+            .select("tweet_id", "country_id", *[F.col(f"_b.{c}").alias(c) for c in order])
+            .where(F.col("tweet_date") <= date_lit(end)))
+
+
 def trending_from_pages(pages: DataFrame, countries: DataFrame, stop_words: DataFrame, as_of,
                         days: int = 2, min_count: int = 2, k: int = 10) -> DataFrame:
     """Flagship plan: landed pages straight to dashboard rows, with no stored state.
@@ -233,20 +258,28 @@ def trending_from_pages(pages: DataFrame, countries: DataFrame, stop_words: Data
     from ``as_of - (days - 1)`` to ``as_of`` are tokenized, counted per day (keeping
     ``n >= min_count``), summed per country and ranked; the top ``k`` get coordinates.
     """
-    end = as_date(as_of)
-    start = end - _dt.timedelta(days=days - 1)
-    # The newest copy of a post decides its date, so copies older than the window can be
-    # dropped before the per-key reduction (the newest copy, if in the window, survives);
-    # the upper bound applies after it, so a post whose newest copy is later drops out.
-    rows = ingest_rows(pages).where(F.col("tweet_date") >= date_lit(start))
-    recent = P.upsert_batch(rows).where(F.col("tweet_date") <= date_lit(end))
-    words = TK.tokenize(recent, stop_words, keep=["country_id", "tweet_date"])
-    counts = TK.daily_counts(words, min_count=min_count)
-    totals = counts.groupBy("country", "token").agg(F.sum("n").cast("long").alias("total"))
-    top = TK.top_k(totals, ["country"], "total", k)
+    recent = recent_posts_from_pages(pages, as_of, days)
+    top = trending_long(recent, stop_words, ["country_id"], min_count, k)
     return TR.dashboard_rows(top, countries)
 
 
+def trending_long(posts: DataFrame, stop_words: DataFrame, group: list[str], min_count: int = 2,
+                  k: int = 10) -> DataFrame:
+    """Daily counts (n >= min_count) summed per group and word, top ``k`` per group.
+
+    ``group`` starts with the country column; output: country, the other group columns,
+    rank, token, total.
+    """
+    words = TK.tokenize(posts, stop_words, keep=[*group, "tweet_date"])
+    daily = (words.groupBy(*group, "tweet_date", "token").agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") >= min_count))
+    totals = (daily.groupBy(*group, "token").agg(F.sum("n").cast("long").alias("total"))
+              .withColumnRenamed(group[0], "country"))
+    keys = ["country", *group[1:]]
+    ranked = TK.rank_within(totals, keys, [F.desc("total"), F.asc("token")], k)
+    return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), "token", "total")
+
+
 def _valid_iso(text) -> bool:
     try:
         return text is not None and len(text) == 10 and _dt.date.fromisoformat(text).isoformat() == text
