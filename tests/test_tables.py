@@ -160,3 +160,21 @@ def test_dashboard_csv_is_one_file(spark, sf, tmp_path):
     # Written again, the folder still holds exactly one CSV file.
     write_dashboard_csv(rows, str(folder))
     assert [p for p in os.listdir(folder) if not p.startswith((".", "_"))] == ["country_tokens.csv"]
+
+
+def test_landed_json_files_read_as_pages(spark, tmp_path):
+    from trendlens.sources.search_pages import read_landed_json, scan
+    # Made-up responses of the search service, one file per response.
+    (tmp_path / "country=Japan").mkdir()
+    (tmp_path / "country=Brazil").mkdir()
+    (tmp_path / "country=Japan" / "a.json").write_text(
+        '{"data":[{"id":"1","author_id":"u","text":"rain rain","created_at":"2024-03-01T00:00:00.000Z",'
+        '"lang":"en"}],"meta":{"result_count":1}}')
+    (tmp_path / "country=Japan" / "b.json").write_text('{"meta":{"result_count":0}}')
+    (tmp_path / "country=Brazil" / "c.json").write_text('{"data":[{"id":"2","te')
+    pages = read_landed_json(spark, str(tmp_path))
+    rows = pages.collect()
+    assert sorted(r.query_country for r in rows) == ["Brazil", "Japan", "Japan"]
+    assert len({r.page_id for r in rows}) == 3 and all(r.fetched_at is not None for r in rows)
+    posts = scan(pages).collect()
+    assert [(p.query_country, p.id, p.text) for p in posts] == [("Japan", "1", "rain rain")]

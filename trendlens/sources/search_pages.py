@@ -122,3 +122,20 @@ def page_users(pages: DataFrame) -> DataFrame:
             .select("page_id", "fetched_at", F.col("u.id").alias("user_id"),
                     F.col("u.username").alias("user_name"))
             .where(F.col("user_id").isNotNull()))
+
+
+def read_landed_json(spark, root: str) -> DataFrame:
+    """Landed raw responses, one JSON document per file under ``root/country=<name>/``.
+
+    Returns the landed-page shape (page_id, query_country, fetched_at, body): the body is
+    the whole file, the country comes from the folder name, the landing time from the
+    file's modification time and the id from a 64-bit hash of the file path. Several
+    landing folders can be read in one scan by passing a glob; duplicates are kept.
+    """
+    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", False)
+           .text(root).select("value", "country", "_metadata"))
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("page_id"),
+        F.col("country").cast("string").alias("query_country"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("body"))
