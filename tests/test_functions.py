@@ -47,3 +47,14 @@ def test_decimal_text_is_short_and_plain(spark):
 
 def test_words_of_splits_on_non_word_runs(spark):
     assert _one(spark, words_of, "Name's #NAME, name_x  ÖL-2") == ["name", "s", "name", "name_x", "öl", "2"]
+
+
+def test_decimal_text_round_trips_coordinates(spark):
+    import random
+    from decimal import Decimal
+    rng = random.Random(3)
+    values = [round(rng.uniform(-180, 180), rng.randint(0, 6)) for _ in range(300)] + [0.000001, -0.5, 90.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for v, text in zip(values, [r.r for r in df.select(decimal_text("v").alias("r")).collect()]):
+        assert float(text) == v and "e" not in text.lower()
+        assert text == format(Decimal(repr(v)), "f") or text == format(Decimal(repr(v)), "f") + ".0"
