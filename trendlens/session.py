@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not found:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         found = f"{base}/_trendlens_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint writes under the context's folder; point it at the same place.
         spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
 
