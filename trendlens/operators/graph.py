@@ -21,7 +21,9 @@ def mention_edges(tweets: DataFrame, users: DataFrame) -> DataFrame:
 
     A handle counts only when exactly one user has it (case-insensitively).
     """
-    m = mentions(tweets, ["author_id"])
+    # Edges are distinct, so repeats collapse before the join: a handle mentioned in a third
+    # of all posts reaches the join once per distinct author.
+    m = mentions(tweets, ["author_id"]).distinct()
     handles = (users.where(F.col("user_name").isNotNull())
                .groupBy(F.lower("user_name").alias("handle"))
                .agg(F.count(F.lit(1)).alias("_n"), F.first("user_id").alias("user_id"))
