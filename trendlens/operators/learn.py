@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.tokens import rank_within
-from trendlens.session import materialize
+from trendlens.session import broadcast_if_small, materialize
 
 # Upper bound on the number of classes kept as constants in the scoring expression.
 MAX_CLASSES = 10_000
@@ -49,9 +49,11 @@ def naive_bayes_predict(model: dict, tokens: DataFrame, docs: DataFrame, key: li
     per-class constants are literals, so every class is scored without a cross join.
     Ties go to the smallest class name.
     """
-    seen = tokens.join(model["vocab"], "token", "left_semi")
+    # The model joins are broadcast when the model is small enough, so the words of the
+    # documents are never shuffled by word (a common word would be a hot key).
+    seen = tokens.join(broadcast_if_small(model["vocab"]), "token", "left_semi")
     n_seen = seen.groupBy(*key).agg(F.count(F.lit(1)).alias("n_seen"))
-    sparse = (seen.join(model["counts"], "token")
+    sparse = (seen.join(broadcast_if_small(model["counts"]), "token")
               .groupBy(*key, "cls").agg(F.sum(F.log(F.col("cnt") + 1)).alias("s"))
               .groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("cls", "s"))).alias("sparse")))
     classes = model["classes"]
