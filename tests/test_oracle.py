@@ -26,6 +26,11 @@ def test_query_matches_statement(spark, data_root, name, snapshot):
                 spark_rows(getattr(jobs, name)(spark, data_dir))
             assert any(c in str(err.value) for c in unlocated)
             return
+    if name == "dashboard_csv_export" and any(r[1] is None for r in d_rows):
+        # The statement gives no text for a line without coordinates; the job must stop.
+        with pytest.raises(Exception, match="without coordinates"):
+            spark_rows(getattr(jobs, name)(spark, data_dir))
+        return
     s_cols, s_rows = spark_rows(getattr(jobs, name)(spark, data_dir))
     problem = diff(s_cols, s_rows, d_cols, d_rows)
     assert problem is None, problem
