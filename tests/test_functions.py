@@ -58,3 +58,15 @@ def test_decimal_text_round_trips_coordinates(spark):
     for v, text in zip(values, [r.r for r in df.select(decimal_text("v").alias("r")).collect()]):
         assert float(text) == v and "e" not in text.lower()
         assert text == format(Decimal(repr(v)), "f") or text == format(Decimal(repr(v)), "f") + ".0"
+
+
+def test_table_select_and_union_batches(spark):
+    from trendlens.operators.posts import union_batches
+    from trendlens.sources.tables import table_select
+    a = spark.createDataFrame([("1", "x"), ("1", "x")], "id string, v string")
+    b = spark.createDataFrame([("2",)], "id string")
+    both = union_batches(a, b)
+    assert sorted(tuple(r) for r in both.collect()) == [("1", "x"), ("1", "x"), ("2", None)]
+    picked = table_select(both, "id", "v IS NOT NULL")
+    assert picked.columns == ["id"] and picked.count() == 2
+    assert table_select(both).count() == 3

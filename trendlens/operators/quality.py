@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import date_text_valid, is_alphabetic
@@ -136,12 +134,3 @@ def token_docs_violations(docs: DataFrame, countries: DataFrame) -> DataFrame:
             .when(F.size(F.array_distinct(t_vals)) != F.size(t_vals), "repeat")
             .when(~sorted_ok, "order"))
     return known.select("doc_id", rule.alias("rule")).where(F.col("rule").isNotNull())
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
-def first_per_group(df: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
-    return df.withColumn("_r", F.row_number().over(Window.partitionBy(*group).orderBy(*order))) \
-        .where("_r = 1").drop("_r")
