@@ -25,7 +25,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # The shared folder is a cluster setting; tests set their own only when it is unset.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
 

@@ -7,6 +7,8 @@ the lineage stays short and a lost executor recomputes at most a few iterations.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +42,7 @@ def _cut(df: DataFrame, step: int) -> DataFrame:
     return df.cache()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank with uniform teleport; dangling nodes spread their score over all nodes.
 
     Iterates until the L1 change of the score vector is below ``tol``. Scores sum to 1.
@@ -64,7 +65,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                    .repartition(parts, "src"), 0)
     ranks = _cut(nodes.select("id", "deg", F.lit(1.0 / n).alias("score")), 0)
     dangling = ranks.where("deg = 0").agg(F.sum("score")).first()[0] or 0.0
-    for step in range(1, max_iter + 1):
+    for step in itertools.count(1):
         inflow = (weights.join(ranks.select(F.col("id").alias("src"), "score"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("score")).alias("inflow")))
         base = (1 - damping) / n + damping * dangling / n
@@ -81,24 +82,41 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return ranks.select(F.col("id").alias("user_id"), F.col("score").cast("double").alias("score"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Label every node with the smallest id reachable through edges in either direction.
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of (src, dst) edges: each node's id and its component's smallest id.
 
-    Minimum-label propagation: each round every node takes the smallest label among
-    itself and its neighbours (a self-loop per node keeps its own label in the same
-    aggregate); it stops when no label changes.
+    Alternates two steps until the edges stop changing. The large-star step points every
+    larger neighbour of a node at the smallest one, the small-star step does so for the
+    node itself and its smaller neighbours. Chains shrink by half or more each time, so
+    even long ones need few rounds, and every round ends in at most as many edges.
     """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    ids = both.select(F.col("src").alias("id")).distinct()
-    links = _cut(both.union(ids.select(F.col("id").alias("src"), F.col("id").alias("dst"))).distinct(), 0)
-    labels = _cut(ids.select("id", F.col("id").alias("label")), 0)
-    for step in range(1, max_iter + 1):
-        new = _cut(links.join(labels.select(F.col("id").alias("src"), "label"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")), step)
-        changed = (new.join(labels.select("id", F.col("label").alias("old")), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("id").alias("user_id"), F.col("label").alias("component"))
+    def neighbours(df):
+        return df.select("src", "dst").union(df.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+    def smallest(df):
+        return df.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("root"))
+
+    def state(df):
+        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
+                            F.bit_xor(F.xxhash64("dst", "src"))).first())
+
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    shared_dir(edges.sparkSession)
+    edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    before, now = None, state(edges)
+    while now != before:
+        both = neighbours(edges)
+        large = (both.join(smallest(both), "src").where(F.col("dst") > F.col("src"))
+                 .select(F.col("dst").alias("src"), F.col("root").alias("dst")).distinct())
+        down = large.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        small = down.join(smallest(down), "src")
+        edges = (small.select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+                 .union(small.select("src", F.col("root").alias("dst"))).distinct().checkpoint(eager=True))
+        before, now = now, state(edges)
+    nodes = edges.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("component"))
+    return nodes
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Communities of accounts: every account with the smallest id it is connected to."""
+    return components(edges).select(F.col("id").alias("user_id"), "component")
