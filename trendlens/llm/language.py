@@ -16,6 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def letter_words(texts: list[str]) -> tuple[np.ndarray, ...]:
 
 def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[str]]]:
     """Texts of a batch in groups of about ``GROUP_CHARS`` bytes."""
-    sizes = np.cumsum(np.array([0] + [s or 0 for s in pa.compute.binary_length(batch.column("text")).to_pylist()]))
+    sizes = np.cumsum(np.array([0] + [s or 0 for s in pc.binary_length(batch.column("text")).to_pylist()]))
     first = 0
     while first < len(batch):
         last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + GROUP_CHARS, "right")) - 1)
