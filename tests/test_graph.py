@@ -64,3 +64,9 @@ def test_components_match_union_find(spark):
                                   "src string, dst string")
     got = {r.user_id: r.component for r in connected_components(edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x", "z": "x", "m": "m", "n": "m"}
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(300).selectExpr("lpad(id, 4, '0') AS src", "lpad(id + 1, 4, '0') AS dst")
+    got = connected_components(edges).collect()
+    assert len(got) == 301 and {r.component for r in got} == {"0000"}

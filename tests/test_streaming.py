@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.compare import norm
+from trendlens.plans import jobs
 from trendlens.session import new_run_dir
 from trendlens.sources.tables import read_table
 from trendlens.streaming.pages import PageStream
@@ -45,3 +46,11 @@ def test_restart_matches_single_run(spark, data_root):
     assert _bag(stream.documents()) == _bag(single.documents())
     assert _bag(stream.windows()) == _bag(single.windows())
     assert _bag(stream.quarantined()) == _bag(single.quarantined())
+
+
+def test_registered_stream_reads_a_folder_of_files(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{source}/search_pages.parquet").repartition(3).write.parquet(str(tmp_path / "search_pages.parquet"))
+    spark.read.parquet(f"{source}/stop_words.parquet").write.parquet(str(tmp_path / "stop_words.parquet"))
+    keys = lambda folder: sorted((r.tweet_id, r.country_id) for r in jobs.streaming_ingest_posts(spark, folder).collect())
+    assert keys(str(tmp_path)) == keys(source) != []

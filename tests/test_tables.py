@@ -178,3 +178,26 @@ def test_landed_json_files_read_as_pages(spark, tmp_path):
     assert len({r.page_id for r in rows}) == 3 and all(r.fetched_at is not None for r in rows)
     posts = scan(pages).collect()
     assert [(p.query_country, p.id, p.text) for p in posts] == [("Japan", "1", "rain rain")]
+
+
+def test_pages_are_stored_or_rejected_but_not_both(spark):
+    # Made-up bodies: a good one, one with text after its end, one cut off, one with a number for a text.
+    post = '{"id":"1","author_id":"2","text":"hi","created_at":"2024-03-05T10:11:12.000Z"}'
+    bodies = ['{"data":[%s]}' % post, '{"data":[%s]} trailing' % post, '{"data":[%s' % post,
+              '{"data":[%s],"meta":7}' % post, '{"data":[%s]}]' % post, None]
+    pages = spark.createDataFrame([(i, "A", b) for i, b in enumerate(bodies)], "page_id long, query_country string, body string") \
+        .selectExpr("*", "timestamp_ntz'2024-03-06' AS fetched_at")
+    from trendlens.sources import search_pages
+    stored = {r.page_id for r in search_pages.scan(pages).collect()}
+    rejected = {r.page_id for r in search_pages.parse_pages(pages).where("bad_json").collect()}
+    assert (stored, rejected) == ({0, 3}, {1, 2, 4, 5})
+
+
+def test_leftover_copy_is_not_the_new_result(spark, data_root):
+    wh = jobs.fresh_warehouse(spark, f"{data_root}/sf0.001", "leftover", ("users",))
+    before = wh.read("users").count()
+    # A stopped run has staged its result and emptied the table.
+    wh.stage(wh.read("users"), "users")
+    spark.sql(f"TRUNCATE TABLE {wh.name('users')}")
+    wh.replace_all("users", lambda: wh.read("users").limit(before - 1), "users")
+    assert wh.read("users").count() == before - 1

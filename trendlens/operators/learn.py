@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from trendlens.operators.tokens import rank_within
 from trendlens.session import broadcast_if_small, materialize
 
-# Upper bound on the number of classes kept as constants in the scoring expression.
-MAX_CLASSES = 10_000
-
 
 def naive_bayes_train(tokens: DataFrame, rows: DataFrame, label: str = "country_id") -> dict:
     """Multinomial naive Bayes with add-one smoothing.
@@ -36,8 +33,6 @@ def naive_bayes_train(tokens: DataFrame, rows: DataFrame, label: str = "country_
                .select("cls", (F.log(F.col("docs")) - F.log(F.lit(float(n_docs)))).alias("log_prior"),
                        F.log(F.col("tot") + F.lit(float(v))).alias("log_denom"))
                .orderBy("cls").collect())
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{len(classes)} classes exceed {MAX_CLASSES}")
     return {"counts": counts, "vocab": vocab, "classes": classes}
 
 
@@ -98,23 +93,25 @@ def forecast_next_day(daily: DataFrame, targets: DataFrame, as_of, history_days:
                     F.greatest(F.coalesce(pred, F.lit(0.0)), F.lit(0.0)).cast("double").alias("forecast")))
 
 
-def topic_clusters(doc_tokens: DataFrame, k: int = 12, vocab_size: int = 20_000, min_df: int = 3,
+def topic_clusters(doc_tokens: DataFrame, k: int = 12, width: int = 1 << 18,
                    seed: int = 7, top_words: int = 10) -> DataFrame:
     """K-means topics over tf-idf word vectors of posts; each topic named by its top words.
 
+    Words are hashed into ``width`` columns, so none is left out and no vocabulary is gathered.
     ``doc_tokens`` has (doc, tokens array). Output: cluster, n_posts, top_words (the most
     frequent words of the cluster's posts, ties by word).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+    from pyspark.ml.feature import IDF, HashingTF, Normalizer
 
     pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab_size, minDF=min_df),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
+    doc_tokens = materialize(doc_tokens)  # every fitting pass reads it
     model = pipe.fit(doc_tokens)
     assigned = model.transform(doc_tokens).select("doc", "cluster", "tokens")
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_posts"))
@@ -127,12 +124,28 @@ def topic_clusters(doc_tokens: DataFrame, k: int = 12, vocab_size: int = 20_000,
         F.col("cluster").cast("int").alias("cluster"), "n_posts", "top_words")
 
 
-def word_vectors(sentences: DataFrame, size: int = 32, min_count: int = 5, seed: int = 11,
-                 window: int = 5) -> DataFrame:
-    """Word2Vec vectors from word sequences (column ``tokens``): token, vector."""
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
+def word_vectors(sentences: DataFrame, size: int = 32, window: int = 5) -> DataFrame:
+    """Word vectors from word sequences (column ``tokens``): token, vector.
 
-    model = Word2Vec(inputCol="tokens", outputCol="vec", vectorSize=size, minCount=min_count,
-                     seed=seed, windowSize=window, maxIter=1).fit(sentences)
-    return model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
+    Counts each word with every word up to ``window`` positions away, weights the pairs by
+    positive pointwise mutual information, and adds up a random sign vector for each
+    context word. All of it is grouped sums: no word is left out and no vocabulary is gathered.
+    Words that never have a neighbour get the zero vector.
+    """
+    ahead = (sentences.select(F.posexplode("tokens").alias("pos", "token"), "tokens")
+             .select("token", F.explode_outer(F.slice("tokens", F.col("pos") + 2, window)).alias("context")))
+    pairs = materialize(ahead.groupBy("token", "context").agg(F.count(F.lit(1)).alias("n")))
+    near = pairs.where("context IS NOT NULL")
+    both = materialize(near.union(near.select("context", "token", "n")).groupBy("token", "context").agg(F.sum("n").alias("n")))
+    totals = both.groupBy("token").agg(F.sum("n").alias("total"))
+    every = totals.agg(F.sum("total")).first()[0] or 1
+    context = totals.select(F.col("token").alias("context"), F.col("total").alias("context_total"))
+    weight = F.log(F.col("n") * F.lit(float(every)) / (F.col("total").cast("double") * F.col("context_total")))
+    signs = F.xxhash64("context")
+    weighted = (both.join(totals, "token").join(context, "context").select("token", signs.alias("signs"), weight.alias("w"))
+                .where("w > 0"))
+    sums = weighted.groupBy("token").agg(*[
+        F.sum(F.when(F.expr(f"shiftright(signs, {i}) & 1") == 1, F.col("w")).otherwise(-F.col("w"))).alias(f"v{i}") for i in range(size)])
+    words = pairs.select("token").distinct()
+    return words.join(sums, "token", "left").select(
+        "token", F.array(*[F.coalesce(f"v{i}", F.lit(0.0)) for i in range(size)]).alias("vector"))

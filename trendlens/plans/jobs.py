@@ -480,7 +480,7 @@ def _stream_all_pages(spark: SparkSession, data_dir: str):
     """Stream every landed page of the snapshot through a fresh ingest and return it."""
     from trendlens.streaming.pages import PageStream
     stream = PageStream(spark, new_run_dir(spark, "stream"), _t(spark, data_dir, "stop_words"))
-    stream.run_to_end(data_dir, file_glob="search_pages*.parquet")
+    stream.run_to_end(f"{data_dir.rstrip('/')}/search_pages.parquet*")  # a file or a folder of files
     return stream
 
 
@@ -602,7 +602,7 @@ def trend_forecast(spark: SparkSession, data_dir: str, as_of=None, history_days:
 def topic_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Topics of stored posts by k-means over tf-idf vectors, named by their top words."""
     from trendlens.operators.learn import topic_clusters as cluster
-    tweets = _t(spark, data_dir, "tweets").where(F.col("country_id").isNotNull())
+    tweets = _t(spark, data_dir, "tweets")
     # One document per post id: its greatest text, tagged with its smallest country name.
     posts = tweets.groupBy("tweet_id").agg(F.max("tweet").alias("tweet"), F.min("country_id").alias("country_id"))
     words = _words(spark, data_dir, posts, ("tweet_id", "country_id"))
@@ -613,7 +613,7 @@ def topic_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame
 def token_embeddings(spark: SparkSession, data_dir: str, size: int = 32) -> DataFrame:
     """Word vectors learned from word order in stored posts, with each word's total."""
     from trendlens.operators.learn import word_vectors
-    tweets = _t(spark, data_dir, "tweets").where(F.col("country_id").isNotNull())
+    tweets = _t(spark, data_dir, "tweets")
     words = _words(spark, data_dir, tweets.withColumn("_row", F.monotonically_increasing_id()),
                    ("_row", "country_id"))
     sentences = words.groupBy("_row").agg(
@@ -623,6 +623,30 @@ def token_embeddings(spark: SparkSession, data_dir: str, size: int = 32) -> Data
     return vectors.join(totals, "token").select("token", "total", "vector")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Every post with its group of copied and nearly copied posts of the same country."""
+    from trendlens.operators.similarity import near_duplicate_groups as group
+    tweets = _t(spark, data_dir, "tweets").where(F.col("country_id").isNotNull())
+    texts = tweets.groupBy("country_id", "tweet_id").agg(F.max("tweet").alias("tweet"))
+    words = _words(spark, data_dir, texts, ("country_id", "tweet_id"))
+    return group(texts.select(F.col("country_id").alias("country"), "tweet_id"),
+                 words.select(F.col("country_id").alias("country"), "tweet_id", "token"), threshold)
+
+
+def trending_by_region(spark: SparkSession, data_dir: str, as_of=None, days: int = 2, k: int = 10) -> DataFrame:
+    """The top words of each region over the last days, summed over all words of its countries."""
+    docs = _t(spark, data_dir, "token_counts")
+    end = _docs_as_of(docs, as_of)
+    dates = [(end - _dt.timedelta(days=i)).isoformat() for i in range(days)]
+    regions = _t(spark, data_dir, "country_regions").where(F.col("region").isNotNull())
+    words = (docs.where(F.col("date").isin(dates))
+             .join(regions.select(F.col("country_name").alias("country"), "region"), "country")
+             .select("region", F.explode("tokens").alias("t")).select("region", "t.token", "t.n")
+             .where(F.col("token").isNotNull() & F.col("n").isNotNull()))
+    top = TK.top_k(words.groupBy("region", "token").agg(F.sum("n").alias("total")), ["region"], "total", k)
+    return top.select("region", F.col("rank").cast("int").alias("rank"), "token", F.col("total").cast("long").alias("total"))
+
+
 # --- cross-country views ---------------------------------------------------------------------
 def shared_trends(spark: SparkSession, data_dir: str, as_of=None, days: int = 2, k: int = 10) -> DataFrame:
     """Words in the dashboard top ten of two or more countries, with those countries."""

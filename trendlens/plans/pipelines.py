@@ -139,11 +139,11 @@ def load_users(wh: Warehouse, pages: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("fetched_at", "page_id", "user_name")).alias("_b"))
             .select("user_id", F.col("_b.user_name").alias("user_name")))
     wh.ensure("users")
-    current = wh.read("users")
-    kept = current.join(seen.select("user_id"), "user_id", "left_anti")
-    result = wh.stage(kept.unionByName(seen), "users")
-    wh.overwrite("users", result)
-    wh.drop_stage("users")
+
+    def merged() -> DataFrame:
+        return wh.read("users").join(seen.select("user_id"), "user_id", "left_anti").unionByName(seen)
+
+    wh.replace_all("users", merged, "users")
     return wh.read("users")
 
 
@@ -200,14 +200,14 @@ def build_token_docs(wh: Warehouse, stop_words: DataFrame, as_of, min_count: int
 def backfill_token_docs(wh: Warehouse, stop_words: DataFrame, min_count: int = 2) -> DataFrame:
     """Rebuild the documents of every date from all stored posts; replace the whole store."""
     docs = with_doc_ids(token_docs_from_posts(wh.read("tweets"), stop_words, None, min_count))
-    wh.replace_all("token_counts", docs, "backfill")
+    wh.replace_all("token_counts", lambda: docs, "backfill")
     return wh.read("token_counts").select("country", "date", "tokens")
 
 
 def dedupe_token_docs(wh: Warehouse) -> DataFrame:
     """Keep only the latest document per (country, date); the store is rewritten."""
     from trendlens.operators.quality import latest_docs
-    wh.replace_all("token_counts", latest_docs(wh.read("token_counts")), "dedupe")
+    wh.replace_all("token_counts", lambda: latest_docs(wh.read("token_counts")), "dedupe")
     return wh.read("token_counts")
 
 

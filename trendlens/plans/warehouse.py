@@ -1,6 +1,6 @@
 """The warehouse: a Spark SQL database of managed parquet tables under one root folder.
 
-Tables (the relational store of the original project plus the word-document store):
+Tables (posts, dimensions and word documents):
 
 * ``tweets``          posts, no key, partitioned by ``tweet_date``
 * ``tweets_staging``  the batch of an upsert, one row per merge key
@@ -15,7 +15,9 @@ recomputation leaves empty are dropped with ``ALTER TABLE ... DROP PARTITION``.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,18 +147,22 @@ class Warehouse:
             out = [None if v is None else _dt.date.fromisoformat(v) for v in out]
         return out
 
-    def replace_all(self, table: str, df: DataFrame, label: str) -> None:
-        """Replace a whole table from a staged copy of ``df``.
+    def replace_all(self, table: str, result: Callable[[], DataFrame], label: str) -> None:
+        """Replace a whole table by ``result()``, which may read that table.
 
-        The copy is kept until the replacement has finished; if a run stops in between,
-        the next run finds the copy and applies it again instead of recomputing from a
-        half-written table.
+        The result is staged first and kept until the replacement has finished. A complete
+        copy that a stopped run left behind is applied first, which mends a half-written
+        table; then the new result is computed from it.
         """
         self.create(table)
-        stage_name = self.name(f"_stage_{label}")
-        if not self.spark.catalog.tableExists(stage_name):
-            self.stage(df, label)
-        staged = self.spark.table(stage_name)
+        if self.spark.catalog.tableExists(self.name(f"_stage_{label}")):
+            self._fill(table, label)
+        self.stage(result(), label)
+        self._fill(table, label)
+
+    def _fill(self, table: str, label: str) -> None:
+        """Overwrite a table with a staged copy, then drop the copy."""
+        staged = self.spark.table(self.name(f"_stage_{label}"))
         key = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(key, None)
         self.spark.conf.set(key, "static")
@@ -197,7 +203,9 @@ class Warehouse:
     def done_steps(self, run_id: str) -> set[str]:
         try:
             df = self.spark.read.schema("run_id string, step string").parquet(self.path("_progress"))
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return set()
         return {r.step for r in df.where(F.col("run_id") == run_id).select("step").distinct().collect()}
 

@@ -7,7 +7,7 @@ parse is set aside (quarantined) instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens import schemas
@@ -19,12 +19,20 @@ POST_COLUMNS = ["page_id", "pos", "query_country", "id", "author_id", "text",
                 "created_at", "lang", "is_retweet"]
 
 
+def valid_body(body: str = "body") -> Column:
+    """Whether a body is one JSON object with nothing after it.
+
+    A field of an unexpected type doesn't make a body invalid: it is read as null.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    return F.coalesce(one_value & F.rtrim(F.col(body)).endswith("}"), F.lit(False))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``parsed`` (the body as a struct) and ``bad_json`` to every landed page."""
+    """Add ``parsed`` (a valid body as a struct) and ``bad_json`` to every landed page."""
     parsed = F.from_json("body", schemas.PAGE_BODY, PARSE_OPTIONS)
-    return (pages.withColumn("parsed", parsed)
-            .withColumn("bad_json", F.col("parsed").isNull()
-                        | F.col(f"parsed.{schemas.CORRUPT}").isNotNull()))
+    return (pages.withColumn("bad_json", ~valid_body())
+            .withColumn("parsed", F.when(~F.col("bad_json"), parsed)))
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
@@ -49,9 +57,10 @@ def page_posts(pages: DataFrame) -> DataFrame:
     if "data" in pages.columns:
         parsed = pages
     else:
-        # A body that does not parse has no ``data``, so it yields no posts without a
-        # separate filter; the outer explode keeps the parse to one evaluation per page.
-        parsed = pages.withColumn("data", F.from_json("body", schemas.PAGE_BODY, PARSE_OPTIONS)["data"])
+        # An invalid body has no ``data``, so it yields no posts without a separate filter;
+        # the outer explode keeps the parse to one evaluation per page.
+        parsed = pages.withColumn(
+            "data", F.when(valid_body(), F.from_json("body", schemas.PAGE_BODY, PARSE_OPTIONS)["data"]))
     exploded = (parsed.select("page_id", "query_country", "fetched_at",
                               F.posexplode_outer("data").alias("pos", "post"))
                 .where(F.col("pos").isNotNull()))
