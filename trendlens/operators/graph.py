@@ -85,7 +85,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of (src, dst) edges: each node's id and its component's smallest id.
 
-    Alternates two steps until the edges stop changing. The large-star step points every
+    Alternates two steps until every node points at its root alone. The large-star step points every
     larger neighbour of a node at the smallest one, the small-star step does so for the
     node itself and its smaller neighbours. Chains shrink by half or more each time, so
     even long ones need few rounds, and every round ends in at most as many edges.
@@ -96,15 +96,10 @@ def components(edges: DataFrame) -> DataFrame:
     def smallest(df):
         return df.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("root"))
 
-    def state(df):
-        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
-                            F.bit_xor(F.xxhash64("dst", "src"))).first())
-
     edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     shared_dir(edges.sparkSession)
-    edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
-    before, now = None, state(edges)
-    while now != before:
+    edges, finished = edges.select("src", "dst").distinct().checkpoint(eager=True), False
+    while not finished:
         both = neighbours(edges)
         large = (both.join(smallest(both), "src").where(F.col("dst") > F.col("src"))
                  .select(F.col("dst").alias("src"), F.col("root").alias("dst")).distinct())
@@ -112,7 +107,8 @@ def components(edges: DataFrame) -> DataFrame:
         small = down.join(smallest(down), "src")
         edges = (small.select(F.col("dst").alias("src"), F.col("root").alias("dst"))
                  .union(small.select("src", F.col("root").alias("dst"))).distinct().checkpoint(eager=True))
-        before, now = now, state(edges)
+        # Every root points at itself, so once each node has one edge, all edges end at roots.
+        finished = edges.groupBy("src").count().where("count > 1").isEmpty()
     nodes = edges.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("component"))
     return nodes
 
