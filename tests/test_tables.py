@@ -85,23 +85,98 @@ def test_daily_refresh_from_empty_equals_flagship_and_reruns(spark, sf):
     first = _bag(pipelines.daily_refresh(wh, pages, countries, stops, "2024-03-30").collect())
     assert first == _bag(jobs.pages_to_dashboard(spark, sf, "2024-03-30").collect())
     tweets = _bag(wh.read("tweets").collect())
-    again = _bag(pipelines.daily_refresh(wh, pages, countries, stops, "2024-03-30", run_id="rerun").collect())
+    again = _bag(pipelines.daily_refresh(wh, pages, countries, stops, "2024-03-30").collect())
     assert again == first and _bag(wh.read("tweets").collect()) == tweets
 
 
-def test_daily_refresh_resumes_after_stop(spark, sf):
-    pages = read_table(spark, sf, "search_pages")
-    countries = read_table(spark, sf, "countries")
-    stops = read_table(spark, sf, "stop_words")
-    straight = jobs.fresh_warehouse(spark, sf, "straight", ("tweets", "token_counts"))
-    expect = _bag(pipelines.daily_refresh(straight, pages, countries, stops, "2024-03-30").collect())
+class Stopped(Exception):
+    """Stands for a job that is ended from outside."""
+
+
+def _stop_at(monkeypatch, step, table):
+    """End the next job when it comes to ``step`` of replacing ``table``."""
+    def stop_in(method, when):
+        original = getattr(Warehouse, method)
+
+        def run(self, *args):
+            if args[0] == table and when(args):
+                raise Stopped
+            return original(self, *args)
+        monkeypatch.setattr(Warehouse, method, run)
+
+    if step == "staged":
+        stop_in("_record", lambda args: not args[3])
+    elif step == "recorded":
+        stop_in("_apply", lambda args: True)
+    elif step == "half applied":
+        original = Warehouse._apply
+
+        def half(self, name, staged, dates):
+            if name != table:
+                return original(self, name, staged, dates)
+            # Part of the rows are in place, and emptied partitions are still there.
+            rows = self.spark.table(self.name(staged))
+            original_mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if dates is None else "dynamic")
+            self._ordered(name, rows.limit(rows.count() // 2)).write.insertInto(self.name(name), overwrite=True)
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", original_mode)
+            raise Stopped
+        monkeypatch.setattr(Warehouse, "_apply", half)
+    else:
+        stop_in("_record", lambda args: args[3])
+
+
+@pytest.fixture(scope="module")
+def uninterrupted(spark, data_root):
+    """The dashboard and tables after a run that nothing has stopped."""
+    sf = f"{data_root}/sf0.001"
+    inputs = [read_table(spark, sf, name) for name in ("search_pages", "countries", "stop_words")]
+    wh = jobs.fresh_warehouse(spark, sf, "straight", ("tweets", "token_counts"))
+    rows = _bag(pipelines.daily_refresh(wh, *inputs, "2024-03-30").collect())
+    return rows, {name: _bag(wh.read(name).collect()) for name in ("tweets", "token_counts")}
+
+
+@pytest.mark.parametrize("table", ["tweets", "token_counts"])
+@pytest.mark.parametrize("step", ["staged", "recorded", "half applied", "applied"])
+def test_daily_refresh_after_a_stop(spark, data_root, monkeypatch, uninterrupted, step, table):
+    sf = f"{data_root}/sf0.001"
+    inputs = [read_table(spark, sf, name) for name in ("search_pages", "countries", "stop_words")]
+    expect, tables = uninterrupted
     stopped = jobs.fresh_warehouse(spark, sf, "stopped", ("tweets", "token_counts"))
-    # Simulate a stop after the merge was staged but before it was applied.
-    pipelines.ingest_posts_upsert(stopped, pages, run_id="daily-2024-03-30")
-    again = _bag(pipelines.daily_refresh(stopped, pages, countries, stops, "2024-03-30").collect())
-    assert again == expect
-    assert _bag(stopped.read("tweets").collect()) == _bag(straight.read("tweets").collect())
-    assert _bag(stopped.read("token_counts").collect()) == _bag(straight.read("token_counts").collect())
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        _stop_at(patch, step, table)
+        pipelines.daily_refresh(stopped, *inputs, "2024-03-30")
+    resumed = Warehouse(spark, stopped.root)
+    assert _bag(pipelines.daily_refresh(resumed, *inputs, "2024-03-30").collect()) == expect
+    assert {name: _bag(resumed.read(name).collect()) for name in tables} == tables
+
+
+def test_daily_refresh_takes_pages_that_land_later(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    pages, countries, stops = [read_table(spark, sf, name) for name in ("search_pages", "countries", "stop_words")]
+    once, twice = jobs.fresh_warehouse(spark, sf, "once"), jobs.fresh_warehouse(spark, sf, "twice")
+    expect = _bag(pipelines.daily_refresh(once, pages, countries, stops, "2024-03-30").collect())
+    pipelines.daily_refresh(twice, pages.where("page_id % 2 = 0"), countries, stops, "2024-03-30")
+    assert _bag(pipelines.daily_refresh(twice, pages, countries, stops, "2024-03-30").collect()) == expect
+    assert _bag(twice.read("tweets").collect()) == _bag(once.read("tweets").collect())
+
+
+def test_emptied_date_is_dropped_after_a_stop(spark, monkeypatch):
+    # Made-up post that a later page moves from one date to another.
+    row = "tweet_id string, author_id string, tweet string, country_id string, tweet_date string"
+    def posts(date):
+        return spark.createDataFrame([("1", "a", "hi", "JP", date)], row).withColumn("tweet_date", F.to_date("tweet_date"))
+    wh = Warehouse(spark, new_run_dir(spark, "moved"))
+    wh.append("tweets", posts("2024-03-01"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        def stop(self, table, value):
+            raise Stopped
+        patch.setattr(Warehouse, "drop_partition", stop)
+        pipelines._merge(wh, posts("2024-03-02"), ["tweet_id", "country_id"])
+    assert wh.read("tweets").count() == 2
+    wh = Warehouse(spark, wh.root)
+    pipelines._merge(wh, posts("2024-03-02"), ["tweet_id", "country_id"])
+    assert [str(r.tweet_date) for r in wh.read("tweets").collect()] == ["2024-03-02"]
 
 
 def test_approx_within_bounds(spark, sf):
@@ -193,11 +268,14 @@ def test_pages_are_stored_or_rejected_but_not_both(spark):
     assert (stored, rejected) == ({0, 3}, {1, 2, 4, 5})
 
 
-def test_leftover_copy_is_not_the_new_result(spark, data_root):
+@pytest.mark.parametrize("step", ["staged", "recorded", "half applied", "applied"])
+def test_whole_table_replacement_after_a_stop(spark, data_root, monkeypatch, step):
     wh = jobs.fresh_warehouse(spark, f"{data_root}/sf0.001", "leftover", ("users",))
     before = wh.read("users").count()
-    # A stopped run has staged its result and emptied the table.
-    wh.stage(wh.read("users"), "users")
-    spark.sql(f"TRUNCATE TABLE {wh.name('users')}")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        _stop_at(patch, step, "users")
+        wh.replace_all("users", lambda: wh.read("users"), "users")
+    wh = Warehouse(spark, wh.root)
+    # The new result comes from the whole old table, not from the leftover copy.
     wh.replace_all("users", lambda: wh.read("users").limit(before - 1), "users")
     assert wh.read("users").count() == before - 1

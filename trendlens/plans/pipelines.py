@@ -76,50 +76,38 @@ def ingest_posts(wh: Warehouse, pages: DataFrame) -> DataFrame:
     return batch
 
 
-def _merge(wh: Warehouse, batch: DataFrame, key: list[str], run_id: str | None = None) -> None:
+def _merge(wh: Warehouse, batch: DataFrame, key: list[str]) -> None:
     """Merge a one-row-per-key batch into ``tweets``, rewriting only affected dates.
 
     1. stage the batch in ``tweets_staging``;
     2. find the stored dates of matched keys (a key-only scan of ``tweets``);
     3. recompute those date partitions plus the batch's dates and stage the result;
     4. replace the partitions, dropping any that came out empty.
-    With a ``run_id`` the staged result is recorded before step 4, so a restart after a
-    stop re-applies the same partitions instead of merging into a half-replaced table.
+    A merge that was stopped in step 4 is finished first. Merging the same batch again
+    changes nothing, so a stopped job is simply run again.
     """
-    wh.ensure("tweets")
-    done = wh.done_steps(run_id) if run_id else set()
-    if "merge_staged" not in done:
-        wh.overwrite("tweets_staging", batch)
-        staged = wh.read("tweets_staging")
-        tweets = wh.read("tweets")
-        hit_dates = (tweets.select(*key, "tweet_date").join(staged.select(*key), key, "left_semi")
-                     .select("tweet_date"))
-        touched_df = wh.stage(hit_dates.unionByName(staged.select("tweet_date")).distinct(), "touched")
-        touched = [r[0] for r in touched_df.collect()]
-        real = [d for d in touched if d is not None]
-        cond = F.col("tweet_date").isin(real) if real else F.lit(False)
-        if None in touched:
-            cond = cond | F.col("tweet_date").isNull()
-        merged = P.merge_dates(tweets.where(cond), staged, key)
-        wh.stage(merged, "merge")
-        if run_id:
-            wh.mark_done(run_id, "merge_staged")
-    merged_staged = wh.spark.table(wh.name("_stage_merge"))
-    touched = [r[0] for r in wh.spark.table(wh.name("_stage_touched")).collect()]
-    wh.replace_partitions("tweets", merged_staged, touched)
-    if run_id:
-        wh.mark_done(run_id, "merge")
-    wh.drop_stage("merge")
-    wh.drop_stage("touched")
-
-
-def ingest_posts_upsert(wh: Warehouse, pages: DataFrame, run_id: str | None = None) -> DataFrame:
+    wh.recover("tweets")
+    wh.overwrite("tweets_staging", batch)
+    staged = wh.read("tweets_staging")
+    tweets = wh.read("tweets")
+    hit_dates = (tweets.select(*key, "tweet_date").join(staged.select(*key), key, "left_semi")
+                 .select("tweet_date"))
+    touched = [r[0] for r in hit_dates.unionByName(staged.select("tweet_date")).distinct().collect()]
+    real = [d for d in touched if d is not None]
+    cond = F.col("tweet_date").isin(real) if real else F.lit(False)
+    if None in touched:
+        cond = cond | F.col("tweet_date").isNull()
+    wh.stage(P.merge_dates(tweets.where(cond), staged, key), "merge")
+    wh.replace_partitions("tweets", "merge", touched)
+
+
+def ingest_posts_upsert(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Merge landed pages into ``tweets`` by (tweet_id, country_id); returns the table."""
     pages = stage_pages(wh, pages, "upsert")
     quarantine_pages(wh, pages, "upsert")
     rows = ingest_rows(pages)
     check_rules(rows, tweet_write_rules(), key="tweet_id")
-    _merge(wh, P.upsert_batch(rows), ["tweet_id", "country_id"], run_id)
+    _merge(wh, P.upsert_batch(rows), ["tweet_id", "country_id"])
     wh.drop_stage("pages_upsert")
     return wh.read("tweets")
 
@@ -138,7 +126,6 @@ def load_users(wh: Warehouse, pages: DataFrame) -> DataFrame:
     seen = (SP.page_users(pages).groupBy("user_id")
             .agg(F.max(F.struct("fetched_at", "page_id", "user_name")).alias("_b"))
             .select("user_id", F.col("_b.user_name").alias("user_name")))
-    wh.ensure("users")
 
     def merged() -> DataFrame:
         return wh.read("users").join(seen.select("user_id"), "user_id", "left_anti").unionByName(seen)
@@ -176,20 +163,20 @@ def replace_docs_since(wh: Warehouse, docs: DataFrame, since) -> None:
 
     Partitions with a valid date from ``since`` on that the new documents lack are dropped.
     """
-    wh.ensure("token_counts")
+    wh.recover("token_counts")
     staged = wh.stage(with_doc_ids(docs), "docs")
     start = as_date(since).isoformat()
     old = wh.partitions("token_counts")
     touched = [d for d in old if _valid_iso(d) and d >= start]
     touched += [r[0] for r in staged.select("date").distinct().collect()]
-    wh.replace_partitions("token_counts", staged, sorted(set(touched)))
-    wh.drop_stage("docs")
+    wh.replace_partitions("token_counts", "docs", sorted(set(touched)))
 
 
 def build_token_docs(wh: Warehouse, stop_words: DataFrame, as_of, min_count: int = 2,
                      lookback_days: int = 1) -> DataFrame:
     """Count words of posts dated from ``as_of - lookback_days`` on and store the documents."""
     since = as_date(as_of) - _dt.timedelta(days=lookback_days)
+    wh.recover("tweets")
     docs = token_docs_from_posts(wh.read("tweets"), stop_words, since, min_count)
     replace_docs_since(wh, docs, since)
     return wh.read("token_counts").where(F.col("date") >= since.isoformat()) \
@@ -199,6 +186,7 @@ def build_token_docs(wh: Warehouse, stop_words: DataFrame, as_of, min_count: int
 
 def backfill_token_docs(wh: Warehouse, stop_words: DataFrame, min_count: int = 2) -> DataFrame:
     """Rebuild the documents of every date from all stored posts; replace the whole store."""
+    wh.recover("tweets")
     docs = with_doc_ids(token_docs_from_posts(wh.read("tweets"), stop_words, None, min_count))
     wh.replace_all("token_counts", lambda: docs, "backfill")
     return wh.read("token_counts").select("country", "date", "tokens")
@@ -215,6 +203,7 @@ def dedupe_token_docs(wh: Warehouse) -> DataFrame:
 def build_dashboard(wh: Warehouse, countries: DataFrame, as_of, days: int = 2, k: int = 10,
                     csv_path: str | None = None) -> DataFrame:
     """Rank stored documents of the last ``days`` dates into the dashboard and write its CSV."""
+    wh.recover("token_counts")
     docs = wh.read("token_counts")
     recent = TR.recent_token_docs(docs, as_of, days)
     write_quarantine(recent.where(F.col("country").isNull())
@@ -289,21 +278,14 @@ def _valid_iso(text) -> bool:
 
 # --- the daily entry point --------------------------------------------------------------
 def daily_refresh(wh: Warehouse, pages: DataFrame, countries: DataFrame, stop_words: DataFrame,
-                  as_of, run_id: str | None = None, csv_path: str | None = None) -> DataFrame:
+                  as_of, csv_path: str | None = None) -> DataFrame:
     """One day's run: merge new pages, rebuild recent documents, rebuild the dashboard.
 
-    Each finished step is recorded under ``run_id``; a restart skips finished steps and
-    resumes the merge from its staged result, so nothing is counted twice.
+    Run it again after a stop, or when more pages have landed. A table that was being
+    replaced is finished first, and merging known pages again changes nothing.
     """
     day = as_date(as_of)
-    run_id = run_id or f"daily-{day.isoformat()}"
-    done = wh.done_steps(run_id)
-    if "merge" not in done:
-        ingest_posts_upsert(wh, pages, run_id)
-    if "docs" not in done:
-        since = day - _dt.timedelta(days=1)
-        replace_docs_since(wh, token_docs_from_posts(wh.read("tweets"), stop_words, since), since)
-        wh.mark_done(run_id, "docs")
-    rows = build_dashboard(wh, countries, day, csv_path=csv_path)
-    wh.mark_done(run_id, "dashboard")
-    return rows
+    since = day - _dt.timedelta(days=1)
+    ingest_posts_upsert(wh, pages)
+    replace_docs_since(wh, token_docs_from_posts(wh.read("tweets"), stop_words, since), since)
+    return build_dashboard(wh, countries, day, csv_path=csv_path)

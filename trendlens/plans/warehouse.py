@@ -10,11 +10,17 @@ Tables (posts, dimensions and word documents):
 
 Partition-level replacement uses dynamic partition overwrite, and partitions that a
 recomputation leaves empty are dropped with ``ALTER TABLE ... DROP PARTITION``.
+
+A replacement can be stopped at any point. Its rows are first written to a scratch table of
+a new name, then recorded, then applied. ``recover`` applies what was recorded but not
+finished; whatever was not recorded has changed nothing. Scratch tables (``_stage_*``) of
+stopped runs stay until someone drops them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -36,6 +42,9 @@ DDL = {
                      "inserted_at TIMESTAMP_NTZ, date STRING", "date"),
 }
 
+# One row when a replacement is staged and one when it is applied; without dates it is of the whole table.
+REPLACEMENT = "table string, staged string, dates array<string>, applied boolean"
+
 RELATIONAL = ["tweets", "tweets_staging", "countries", "users", "user_countries"]
 
 PUBLIC_COLUMNS = {
@@ -51,6 +60,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._stages: dict[str, str] = {}
         self.database = database or "trendlens_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/db'")
 
@@ -81,6 +91,7 @@ class Warehouse:
     def reset_tables(self) -> None:
         """Drop the five relational tables and recreate them empty; documents stay."""
         for t in RELATIONAL:
+            self.recover(t)
             self.drop(t)
         for t in RELATIONAL:
             self.create(t)
@@ -102,7 +113,7 @@ class Warehouse:
         return out.hint("rebalance", part) if part else out
 
     def append(self, table: str, df: DataFrame) -> None:
-        self.create(table)
+        self.recover(table)
         self._ordered(table, df).write.insertInto(self.name(table), overwrite=False)
 
     def overwrite(self, table: str, df: DataFrame) -> None:
@@ -111,29 +122,63 @@ class Warehouse:
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
         self._ordered(table, df).write.insertInto(self.name(table), overwrite=False)
 
-    def replace_partitions(self, table: str, df: DataFrame, touched: list) -> None:
-        """Replace the partitions present in ``df`` and drop the ``touched`` ones it lacks.
+    def replace_partitions(self, table: str, label: str, touched: list) -> None:
+        """Replace the partitions present in the copy staged as ``label``; drop the ``touched`` ones it lacks."""
+        self._replace(table, label, [None if v is None else str(v) for v in touched])
+
+    def replace_all(self, table: str, result: Callable[[], DataFrame], label: str) -> None:
+        """Replace a whole table by ``result()``, which may read that table."""
+        self.recover(table)
+        self.stage(result(), label)
+        self._replace(table, label, None)
+
+    def _replace(self, table: str, label: str, dates: list[str | None] | None) -> None:
+        staged = self._stages[label]
+        self._record(table, staged, dates, False)
+        self._apply(table, staged, dates)
+        self._record(table, staged, dates, True)
+        self.drop_stage(label)
 
-        ``df`` must not read ``table`` itself: callers stage it first.
+    def recover(self, table: str) -> None:
+        """Create ``table`` if needed and finish the replacement that a stopped run has recorded for it.
+
+        Call it before reading a table whose new content depends on the old one.
         """
         self.create(table)
-        part = DDL[table][1]
+        try:
+            known = self.spark.read.schema(REPLACEMENT).parquet(self.path("_replacements")).where(F.col("table") == table)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        for row in known.groupBy("staged").agg(F.first("dates").alias("dates"), F.max("applied").alias("applied")).where("NOT applied").collect():
+            self._apply(table, row.staged, row.dates)
+            self._record(table, row.staged, row.dates, True)
+
+    def _record(self, table: str, staged: str, dates: list[str | None] | None, applied: bool) -> None:
+        self.spark.createDataFrame([(table, staged, dates, applied)], REPLACEMENT).coalesce(1) \
+            .write.mode("append").parquet(self.path("_replacements"))
+
+    def _apply(self, table: str, staged: str, dates: list[str | None] | None) -> None:
+        """Overwrite a table, or only the partitions in the staged copy; doing it again changes nothing."""
+        rows = self.spark.table(self.name(staged))
         # insertInto ignores the writer option, so the session value is switched for this
         # write only and the caller's setting is restored afterwards.
         key = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "dynamic")
+        self.spark.conf.set(key, "static" if dates is None else "dynamic")
         try:
-            self._ordered(table, df).write.insertInto(self.name(table), overwrite=True)
+            self._ordered(table, rows).write.insertInto(self.name(table), overwrite=True)
         finally:
             if before is None:
                 self.spark.conf.unset(key)
             else:
                 self.spark.conf.set(key, before)
-        present = {r[0] for r in df.select(part).distinct().collect()}
-        for value in touched:
-            if value not in present:
-                self.drop_partition(table, value)
+        if dates:
+            present = {r[0] for r in rows.select(F.col(DDL[table][1]).cast("string")).distinct().collect()}
+            for value in dates:
+                if value not in present:
+                    self.drop_partition(table, value)
 
     def partitions(self, table: str) -> list:
         """Partition values of a table, from the catalog (no data is read)."""
@@ -147,34 +192,6 @@ class Warehouse:
             out = [None if v is None else _dt.date.fromisoformat(v) for v in out]
         return out
 
-    def replace_all(self, table: str, result: Callable[[], DataFrame], label: str) -> None:
-        """Replace a whole table by ``result()``, which may read that table.
-
-        The result is staged first and kept until the replacement has finished. A complete
-        copy that a stopped run left behind is applied first, which mends a half-written
-        table; then the new result is computed from it.
-        """
-        self.create(table)
-        if self.spark.catalog.tableExists(self.name(f"_stage_{label}")):
-            self._fill(table, label)
-        self.stage(result(), label)
-        self._fill(table, label)
-
-    def _fill(self, table: str, label: str) -> None:
-        """Overwrite a table with a staged copy, then drop the copy."""
-        staged = self.spark.table(self.name(f"_stage_{label}"))
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "static")
-        try:
-            self._ordered(table, staged).write.insertInto(self.name(table), overwrite=True)
-        finally:
-            if before is None:
-                self.spark.conf.unset(key)
-            else:
-                self.spark.conf.set(key, before)
-        self.drop_stage(label)
-
     def drop_partition(self, table: str, value) -> None:
         part = DDL[table][1]
         if value is None:
@@ -186,28 +203,19 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({spec})")
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Write ``df`` to a scratch table of this run and read it back (cuts lineage)."""
-        name = self.name(f"_stage_{label}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        df.write.format("parquet").saveAsTable(name)
-        return self.spark.table(name)
+        """Write ``df`` to a new scratch table and read it back (cuts lineage).
 
-    def drop_stage(self, label: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(f'_stage_{label}')}")
-
-    # progress markers ------------------------------------------------------------------
-    def mark_done(self, run_id: str, step: str) -> None:
-        self.spark.createDataFrame([(run_id, step)], "run_id string, step string") \
-            .write.mode("append").parquet(self.path("_progress"))
+        It takes the place of the one that this warehouse object staged under ``label`` before.
+        """
+        staged = f"_stage_{label}_{uuid.uuid4().hex[:12]}"
+        df.write.format("parquet").saveAsTable(self.name(staged))
+        self.drop_stage(label)
+        self._stages[label] = staged
+        return self.spark.table(self.name(staged))
 
-    def done_steps(self, run_id: str) -> set[str]:
-        try:
-            df = self.spark.read.schema("run_id string, step string").parquet(self.path("_progress"))
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return set()
-        return {r.step for r in df.where(F.col("run_id") == run_id).select("step").distinct().collect()}
+    def drop_stage(self, label: str) -> None:
+        if label in self._stages:
+            self.drop(self._stages.pop(label))
 
 
 def _split_columns(ddl: str) -> list[str]:
