@@ -279,3 +279,22 @@ def test_whole_table_replacement_after_a_stop(spark, data_root, monkeypatch, ste
     # The new result comes from the whole old table, not from the leftover copy.
     wh.replace_all("users", lambda: wh.read("users").limit(before - 1), "users")
     assert wh.read("users").count() == before - 1
+
+
+def test_runs_share_a_standing_warehouse(spark, data_root):
+    sf, root = f"{data_root}/sf0.001", new_run_dir(spark, "standing")
+    merged = _bag(jobs.ingest_posts_upsert(spark, sf, warehouse=root).collect())
+    jobs.build_token_docs(spark, sf, "2024-03-30", warehouse=root)
+    wh = Warehouse(spark, root)
+    assert _bag(wh.read("tweets").collect()) == merged
+    shown = _bag(jobs.build_dashboard(spark, sf, "2024-03-30", warehouse=root).collect())
+    assert shown == _bag(jobs.daily_refresh(spark, sf, "2024-03-30").collect())
+
+
+def test_first_load_survives_a_stop(spark, data_root, monkeypatch):
+    sf, root = f"{data_root}/sf0.001", new_run_dir(spark, "first-load")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        _stop_at(patch, "recorded", "users")
+        jobs.fresh_warehouse(spark, sf, "load", ("users",), root)
+    wh = jobs.fresh_warehouse(spark, sf, "load", ("users",), root)
+    assert _bag(wh.read("users").collect()) == _bag(read_table(spark, sf, "users").collect())

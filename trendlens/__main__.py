@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder holding one parquet table per dataset")
     parser.add_argument("--as-of", dest="as_of", help="processing date (yyyy-MM-dd), for jobs that take one")
+    parser.add_argument("--warehouse", help="folder of the standing warehouse, for jobs that update tables")
     parser.add_argument("--output", help="write the result here as parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
@@ -41,6 +42,10 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of
+    if args.warehouse:
+        if "warehouse" not in inspect.signature(fn).parameters:
+            parser.error(f"{args.job} uses no warehouse")
+        kwargs["warehouse"] = args.warehouse
     result = fn(spark, args.data_dir, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -51,11 +51,19 @@ def _docs_as_of(docs: DataFrame, as_of) -> _dt.date:
 
 
 def fresh_warehouse(spark: SparkSession, data_dir: str, label: str,
-                    load: tuple[str, ...] = ()) -> Warehouse:
-    """A new warehouse for one run, with the named snapshot tables loaded into it."""
-    wh = Warehouse(spark, new_run_dir(spark, label))
+                    load: tuple[str, ...] = (), root: str | None = None) -> Warehouse:
+    """A warehouse with the named snapshot tables: a new one for this run, or the standing one at ``root``.
+
+    A standing warehouse keeps its tables; the snapshot only fills those it does not have yet.
+    """
+    wh = Warehouse(spark, root or new_run_dir(spark, label))
     for name in load:
-        wh.append(name, _t(spark, data_dir, name))
+        if root is None:
+            wh.append(name, _t(spark, data_dir, name))
+        elif wh.exists(name):
+            wh.recover(name)
+        else:
+            wh.load(name, _t(spark, data_dir, name))
     return wh
 
 
@@ -129,11 +137,12 @@ def pages_to_dashboard(spark: SparkSession, data_dir: str, as_of=None, days: int
 
 
 def build_dashboard(spark: SparkSession, data_dir: str, as_of=None, days: int = 2,
-                    k: int = 10) -> DataFrame:
+                    k: int = 10, warehouse: str | None = None) -> DataFrame:
     """Stored documents to dashboard rows; writes the CSV and quarantines unnamed documents."""
-    wh = fresh_warehouse(spark, data_dir, "dashboard", ("token_counts",))
-    as_of = _docs_as_of(wh.read("token_counts"), as_of)
-    return PL.build_dashboard(wh, _t(spark, data_dir, "countries"), as_of, days, k)
+    wh = fresh_warehouse(spark, data_dir, "dashboard", ("token_counts",) if warehouse else (), warehouse)
+    docs = None if warehouse else _t(spark, data_dir, "token_counts")
+    as_of = _docs_as_of(wh.read("token_counts") if docs is None else docs, as_of)
+    return PL.build_dashboard(wh, _t(spark, data_dir, "countries"), as_of, days, k, docs=docs)
 
 
 def top_tokens_long(spark: SparkSession, data_dir: str, as_of=None, days: int = 2,
@@ -165,46 +174,51 @@ def dashboard_csv_export(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return read_csv_lines(spark, path)
 
 
-def build_token_docs(spark: SparkSession, data_dir: str, as_of=None, min_count: int = 2) -> DataFrame:
+def build_token_docs(spark: SparkSession, data_dir: str, as_of=None, min_count: int = 2,
+                     warehouse: str | None = None) -> DataFrame:
     """Recent posts to daily word documents, replacing the recomputed dates in the store."""
-    wh = fresh_warehouse(spark, data_dir, "token-docs", ("tweets", "token_counts"))
-    as_of = _tweets_as_of(wh.read("tweets"), as_of)
-    return PL.build_token_docs(wh, _t(spark, data_dir, "stop_words"), as_of, min_count)
+    load = ("tweets", "token_counts") if warehouse else ("token_counts",)
+    wh = fresh_warehouse(spark, data_dir, "token-docs", load, warehouse)
+    tweets = PL.stored_posts(wh) if warehouse else _t(spark, data_dir, "tweets")
+    as_of = _tweets_as_of(tweets, as_of)
+    return PL.build_token_docs(wh, _t(spark, data_dir, "stop_words"), as_of, min_count, tweets=tweets)
 
 
-def backfill_token_docs(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
+def backfill_token_docs(spark: SparkSession, data_dir: str, min_count: int = 2,
+                        warehouse: str | None = None) -> DataFrame:
     """All dates' documents rebuilt from stored posts; the store is replaced."""
-    wh = fresh_warehouse(spark, data_dir, "backfill", ("tweets", "token_counts"))
-    return PL.backfill_token_docs(wh, _t(spark, data_dir, "stop_words"), min_count)
+    wh = fresh_warehouse(spark, data_dir, "backfill", ("tweets", "token_counts") if warehouse else (), warehouse)
+    tweets = None if warehouse else _t(spark, data_dir, "tweets")
+    return PL.backfill_token_docs(wh, _t(spark, data_dir, "stop_words"), min_count, tweets)
 
 
-def token_docs_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_docs_dedupe(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The latest document per (country, date); the store is rewritten with those only."""
-    wh = fresh_warehouse(spark, data_dir, "dedupe", ("token_counts",))
+    wh = fresh_warehouse(spark, data_dir, "dedupe", ("token_counts",), warehouse)
     return PL.dedupe_token_docs(wh)
 
 
-def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_posts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Landed pages appended to the posts table as coded (repeats kept); returns the batch."""
-    wh = fresh_warehouse(spark, data_dir, "ingest", ("tweets",))
+    wh = fresh_warehouse(spark, data_dir, "ingest", ("tweets",), warehouse)
     return PL.ingest_posts(wh, _t(spark, data_dir, "search_pages"))
 
 
-def ingest_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_posts_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Landed pages merged into the posts table by (tweet_id, country_id)."""
-    wh = fresh_warehouse(spark, data_dir, "upsert", ("tweets",))
+    wh = fresh_warehouse(spark, data_dir, "upsert", ("tweets",), warehouse)
     return PL.ingest_posts_upsert(wh, _t(spark, data_dir, "search_pages"))
 
 
-def posts_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_upsert_by_id(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Landed pages merged into the posts table by tweet_id alone."""
-    wh = fresh_warehouse(spark, data_dir, "upsert-id", ("tweets",))
+    wh = fresh_warehouse(spark, data_dir, "upsert-id", ("tweets",), warehouse)
     return PL.posts_upsert_by_id(wh, _t(spark, data_dir, "search_pages"))
 
 
-def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_users(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The users table refreshed from the author lists of landed pages."""
-    wh = fresh_warehouse(spark, data_dir, "users", ("users",))
+    wh = fresh_warehouse(spark, data_dir, "users", ("users",), warehouse)
     return PL.load_users(wh, _t(spark, data_dir, "search_pages"))
 
 
@@ -465,12 +479,12 @@ def jdbc_tweets_roundtrip(spark: SparkSession, data_dir: str, partitions: int =
                          ("tweet_id", "author_id", "tweet", "tweet_date", "country_id")])
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """One day's run over a warehouse loaded from the snapshot; returns the dashboard."""
+def daily_refresh(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """One day's run over a warehouse first loaded from the snapshot; returns the dashboard."""
     pages = _t(spark, data_dir, "search_pages")
     if as_of is None:
         as_of = latest_date(SP.valid_posts(SP.page_posts(pages)), post_date("created_at"))
-    wh = fresh_warehouse(spark, data_dir, "daily", ("tweets", "token_counts"))
+    wh = fresh_warehouse(spark, data_dir, "daily", ("tweets", "token_counts"), warehouse)
     return PL.daily_refresh(wh, pages, _t(spark, data_dir, "countries"),
                             _t(spark, data_dir, "stop_words"), as_of)
 

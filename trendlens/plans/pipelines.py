@@ -172,22 +172,32 @@ def replace_docs_since(wh: Warehouse, docs: DataFrame, since) -> None:
     wh.replace_partitions("token_counts", "docs", sorted(set(touched)))
 
 
+def stored_posts(wh: Warehouse) -> DataFrame:
+    """The posts table, after finishing a merge that was stopped halfway."""
+    wh.recover("tweets")
+    return wh.read("tweets")
+
+
 def build_token_docs(wh: Warehouse, stop_words: DataFrame, as_of, min_count: int = 2,
-                     lookback_days: int = 1) -> DataFrame:
-    """Count words of posts dated from ``as_of - lookback_days`` on and store the documents."""
+                     lookback_days: int = 1, tweets: DataFrame | None = None) -> DataFrame:
+    """Count words of posts dated from ``as_of - lookback_days`` on and store the documents.
+
+    The posts are those of the warehouse unless ``tweets`` is given.
+    """
     since = as_date(as_of) - _dt.timedelta(days=lookback_days)
-    wh.recover("tweets")
-    docs = token_docs_from_posts(wh.read("tweets"), stop_words, since, min_count)
+    tweets = stored_posts(wh) if tweets is None else tweets
+    docs = token_docs_from_posts(tweets, stop_words, since, min_count)
     replace_docs_since(wh, docs, since)
     return wh.read("token_counts").where(F.col("date") >= since.isoformat()) \
         .where(F.col("date").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")) \
         .select("country", "date", "tokens")
 
 
-def backfill_token_docs(wh: Warehouse, stop_words: DataFrame, min_count: int = 2) -> DataFrame:
+def backfill_token_docs(wh: Warehouse, stop_words: DataFrame, min_count: int = 2,
+                        tweets: DataFrame | None = None) -> DataFrame:
     """Rebuild the documents of every date from all stored posts; replace the whole store."""
-    wh.recover("tweets")
-    docs = with_doc_ids(token_docs_from_posts(wh.read("tweets"), stop_words, None, min_count))
+    tweets = stored_posts(wh) if tweets is None else tweets
+    docs = with_doc_ids(token_docs_from_posts(tweets, stop_words, None, min_count))
     wh.replace_all("token_counts", lambda: docs, "backfill")
     return wh.read("token_counts").select("country", "date", "tokens")
 
@@ -201,10 +211,14 @@ def dedupe_token_docs(wh: Warehouse) -> DataFrame:
 
 # --- dashboard ----------------------------------------------------------------------------
 def build_dashboard(wh: Warehouse, countries: DataFrame, as_of, days: int = 2, k: int = 10,
-                    csv_path: str | None = None) -> DataFrame:
-    """Rank stored documents of the last ``days`` dates into the dashboard and write its CSV."""
-    wh.recover("token_counts")
-    docs = wh.read("token_counts")
+                    csv_path: str | None = None, docs: DataFrame | None = None) -> DataFrame:
+    """Rank documents of the last ``days`` dates into the dashboard and write its CSV.
+
+    The documents are those of the warehouse unless ``docs`` is given.
+    """
+    if docs is None:
+        wh.recover("token_counts")
+        docs = wh.read("token_counts")
     recent = TR.recent_token_docs(docs, as_of, days)
     write_quarantine(recent.where(F.col("country").isNull())
                      .select("doc_id", F.lit("null_country").alias("reason"),

@@ -116,6 +116,13 @@ class Warehouse:
         self.recover(table)
         self._ordered(table, df).write.insertInto(self.name(table), overwrite=False)
 
+    def load(self, table: str, df: DataFrame) -> None:
+        """Create and fill a table; the rows are recorded first, so it never stays empty after a stop."""
+        self.stage(df, "load")
+        self._record(table, self._stages["load"], None, False)
+        self.recover(table)
+        self.drop_stage("load")
+
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a whole unpartitioned table (the input must not read the same table)."""
         self.create(table)
