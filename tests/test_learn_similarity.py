@@ -52,11 +52,15 @@ def test_forecast_is_least_squares(spark):
     daily = spark.createDataFrame([("X", d, "rain", n) for d, n in hist.items() if n],
                                   "country string, date date, token string, n long")
     targets = spark.createDataFrame([("X", "rain")], "country string, token string")
-    r = forecast_next_day(daily, targets, end, 14).first()
-    t = np.arange(14)
-    y = np.array([hist.get(end - dt.timedelta(days=13 - i), 0) for i in range(14)], dtype=float)
-    slope, intercept = np.polyfit(t, y, 1)
-    assert abs(r.slope - slope) < 1e-9 and abs(r.forecast - max(0.0, intercept + slope * 14)) < 1e-9
+    # With a very long half-life all days weigh the same.
+    for days, half_life in [(14, 1e12), (14, 7.0), (300, 7.0)]:
+        r = forecast_next_day(daily, targets, end, end - dt.timedelta(days=days - 1), half_life).first()
+        t = np.arange(days)
+        y = np.array([hist.get(end - dt.timedelta(days=days - 1 - i), 0) for i in range(days)], dtype=float)
+        slope, intercept = np.polyfit(t, y, 1, w=np.sqrt(0.5 ** ((days - 1 - t) / half_life)))
+        assert abs(r.slope - slope) < 1e-7 and abs(r.forecast - max(0.0, intercept + slope * days)) < 1e-7
+    one = forecast_next_day(daily, targets, end, end).first()
+    assert (one.slope, one.forecast) == (0.0, 9.0)
     assert r.today == 9
 
 
@@ -72,3 +76,8 @@ def test_topics_and_vectors_cover_the_posts(spark, data_root):
     vectors = jobs.token_embeddings(spark, sf)
     assert vectors.where(F.size("vector") != 32).count() == 0
     assert vectors.where(F.col("total") < 5).count() == 0
+
+
+def test_forecast_covers_each_trending_word(spark):
+    rows = jobs.trend_forecast(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "2024-03-30").collect()
+    assert rows and all(r.forecast >= 0 and str(r.for_date) == "2024-03-31" for r in rows)

@@ -7,8 +7,6 @@ which trains on the executors and keeps only the model (centres, vectors) on the
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,27 +64,24 @@ def naive_bayes_predict(model: dict, tokens: DataFrame, docs: DataFrame, key: li
     return base.select(*key, best["cls"].alias("predicted"), F.negative(best["neg"]).alias("log_score"))
 
 
-def forecast_next_day(daily: DataFrame, targets: DataFrame, as_of, history_days: int = 14) -> DataFrame:
-    """Least-squares linear trend over the last ``history_days`` days, extended one day.
+def forecast_next_day(daily: DataFrame, targets: DataFrame, as_of, first_day, half_life: float = 7.0) -> DataFrame:
+    """Least-squares linear trend over all days since ``first_day``, extended one day.
 
-    ``daily`` has (country, date, token, n); missing days count 0. The fit uses only the
-    sums n, t*n per (country, token), so it is one grouped aggregate.
+    ``daily`` has (country, date, token, n); missing days count 0. A day's weight halves
+    with every ``half_life`` days of age. The fit needs two weighted sums per (country,
+    token), so it is one grouped aggregate; the sums over the days alone are constants.
     """
-    end = as_of
-    start = end - _dt.timedelta(days=history_days - 1)
-    k = history_days
-    t = F.datediff(F.col("date"), F.lit(start))
-    sums = (daily.where(F.col("date").between(F.lit(start), F.lit(end)))
+    ages = range((as_of - first_day).days + 1)
+    s0, sx, sxx = (sum(0.5 ** (age / half_life) * (-age) ** power for age in ages) for power in (0, 1, 2))
+    age = F.datediff(F.lit(as_of), F.col("date"))
+    weighted = F.pow(F.lit(0.5), age / F.lit(half_life)) * F.col("n")
+    sums = (daily.where(F.col("date").between(F.lit(first_day), F.lit(as_of)))
             .join(targets, ["country", "token"], "left_semi")
-            .groupBy("country", "token").agg(F.sum("n").alias("sy"), F.sum(t * F.col("n")).alias("sty"),
-                                             F.sum(F.when(F.col("date") == F.lit(end), F.col("n")).otherwise(0))
-                                             .alias("today")))
-    st = k * (k - 1) / 2.0
-    stt = (k - 1) * k * (2 * k - 1) / 6.0
-    den = k * stt - st * st
-    slope = (F.lit(float(k)) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(den)
-    intercept = (F.col("sy") - slope * F.lit(st)) / F.lit(float(k))
-    pred = intercept + slope * F.lit(float(k))
+            .groupBy("country", "token").agg(F.sum(weighted).alias("sy"), F.sum(-age * weighted).alias("sxy"),
+                                             F.sum(F.when(age == 0, F.col("n")).otherwise(0)).alias("today")))
+    # A single day has no slope.
+    slope = (F.lit(s0) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(s0 * sxx - sx * sx if len(ages) > 1 else 1.0)
+    pred = (F.col("sy") - slope * F.lit(sx)) / F.lit(s0) + slope
     return (targets.join(sums, ["country", "token"], "left")
             .select("country", "token", F.coalesce("today", F.lit(0)).cast("long").alias("today"),
                     F.coalesce(slope, F.lit(0.0)).cast("double").alias("slope"),

@@ -24,7 +24,7 @@ from trendlens.operators import tokens as TK
 from trendlens.operators import trends as TR
 from trendlens.plans import pipelines as PL
 from trendlens.plans.warehouse import Warehouse
-from trendlens.session import as_date, latest_date, new_run_dir
+from trendlens.session import as_date, latest_date, materialize, new_run_dir
 from trendlens.sources import search_pages as SP
 from trendlens.sources.sinks import read_csv_lines, write_dashboard_csv
 from trendlens.sources.tables import read_table
@@ -601,14 +601,14 @@ def _trending_targets(daily: DataFrame, end, min_count: int = 2, k: int = 10) ->
     return TK.top_k(totals, ["country"], "total", k).select("country", "token")
 
 
-def trend_forecast(spark: SparkSession, data_dir: str, as_of=None, history_days: int = 14) -> DataFrame:
+def trend_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Tomorrow's expected count of each currently trending word, from a linear trend."""
     from trendlens.operators.learn import forecast_next_day
     tweets = _t(spark, data_dir, "tweets")
     end = _tweets_as_of(tweets, as_of)
-    start = end - _dt.timedelta(days=history_days - 1)
-    daily = _daily(spark, data_dir, tweets.where(F.col("tweet_date").between(F.lit(start), F.lit(end))))
-    out = forecast_next_day(daily, _trending_targets(daily, end), end, history_days)
+    daily = materialize(_daily(spark, data_dir, tweets.where(F.col("tweet_date") <= F.lit(end))))
+    first_day = daily.agg(F.min("date")).first()[0] or end
+    out = forecast_next_day(daily, _trending_targets(daily, end), end, first_day)
     return out.select("country", "token", "today", "slope", "forecast",
                       F.lit(end + _dt.timedelta(days=1)).alias("for_date"))
 
