@@ -54,3 +54,31 @@ def test_registered_stream_reads_a_folder_of_files(spark, data_root, tmp_path):
     spark.read.parquet(f"{source}/stop_words.parquet").write.parquet(str(tmp_path / "stop_words.parquet"))
     keys = lambda folder: sorted((r.tweet_id, r.country_id) for r in jobs.streaming_ingest_posts(spark, folder).collect())
     assert keys(str(tmp_path)) == keys(source) != []
+
+
+def test_stream_writes_only_what_is_asked_for(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    stops = read_table(spark, source, "stop_words")
+    written = {}
+    for result in ("quarantine", "posts", "counts", "docs", "windows"):
+        stream = PageStream(spark, new_run_dir(spark, result), stops, results=[result])
+        stream.run_to_end(f"{source}/search_pages.parquet*")
+        written[result] = {name for name in os.listdir(stream.root) if not name.startswith("_")}
+    assert written == {
+        "quarantine": {"quarantine"},
+        "posts": {"posts"},
+        "counts": {"posts", "count_deltas"},
+        "docs": {"posts", "count_deltas", "docs"},
+        "windows": {"posts", "count_deltas", "windows"},
+    }
+
+
+def test_refresh_reads_the_counts_of_its_dates_only(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    stream = PageStream(spark, new_run_dir(spark, "pruned"), read_table(spark, source, "stop_words"), results=["counts"])
+    stream.run_to_end(f"{source}/search_pages.parquet*")
+    dates = sorted(r.date for r in stream.deltas().select("date").distinct().collect())
+    assert len(dates) > 1
+    plan = stream.counts().where(F.col("date").isin(dates[:1]))._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "date" in filters

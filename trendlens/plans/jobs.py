@@ -490,37 +490,41 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of=None, warehouse: str
 
 
 # --- streaming ------------------------------------------------------------------------------
-def _stream_all_pages(spark: SparkSession, data_dir: str):
-    """Stream every landed page of the snapshot through a fresh ingest and return it."""
+def _stream_all_pages(spark: SparkSession, data_dir: str, *results: str):
+    """Stream every landed page of the snapshot through a fresh ingest of ``results`` and return it.
+
+    Files of a snapshot are in no order of arrival, so they form one micro-batch, which sorts
+    out what came first; pages that land file by file can be taken in smaller ones.
+    """
     from trendlens.streaming.pages import PageStream
-    stream = PageStream(spark, new_run_dir(spark, "stream"), _t(spark, data_dir, "stop_words"))
+    stream = PageStream(spark, new_run_dir(spark, "stream"), _t(spark, data_dir, "stop_words"), results=results)
     stream.run_to_end(f"{data_dir.rstrip('/')}/search_pages.parquet*")  # a file or a folder of files
     return stream
 
 
 def streaming_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts stored by the continuous ingest: one row per (post, country), first arrival."""
-    return _stream_all_pages(spark, data_dir).stored_posts()
+    return _stream_all_pages(spark, data_dir, "posts", "quarantine").stored_posts()
 
 
 def streaming_daily_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily word counts kept current by the continuous ingest."""
-    return _stream_all_pages(spark, data_dir).counts()
+    return _stream_all_pages(spark, data_dir, "counts").counts()
 
 
 def streaming_trending_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-day sliding-window top ten per country, refreshed per micro-batch."""
-    return _stream_all_pages(spark, data_dir).windows()
+    return _stream_all_pages(spark, data_dir, "windows").windows()
 
 
 def streaming_token_docs_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily word documents upserted by (country, date) from the stream."""
-    return _stream_all_pages(spark, data_dir).documents()
+    return _stream_all_pages(spark, data_dir, "docs").documents()
 
 
 def streaming_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages and posts the stream rejected, each once."""
-    return _stream_all_pages(spark, data_dir).quarantined()
+    return _stream_all_pages(spark, data_dir, "quarantine").quarantined()
 
 
 # --- vocabulary comparisons ----------------------------------------------------------------

@@ -5,18 +5,20 @@ micro-batch is handled in ``foreachBatch`` and every write is keyed by the batch
 
 * ``posts/batch_id=N``        the batch's new (post, country) rows, first arrival kept;
 * ``quarantine/batch_id=N``   rejected pages and posts with the reason and raw item;
-* ``count_deltas/batch_id=N`` word counts of the batch's new posts;
+* ``count_deltas/date=D/batch_id=N`` word counts of the batch's new posts;
 * ``docs/date=D``             ranked daily documents of the dates the batch touched;
 * ``windows/window_end=D``    two-day top ten for windows ending on touched dates.
 
 A replayed batch (after a stop, from the checkpoint) overwrites exactly its own output and
 excludes itself when looking up earlier arrivals, so restarts neither lose nor repeat rows.
+A stream writes only the results it is asked for and those that they are made from.
 No streaming state store is needed: the stored tables are the state.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,24 +31,30 @@ from trendlens.session import broadcast_if_small
 from trendlens.sources import search_pages as SP
 
 POSTS_SCHEMA = "tweet_id string, author_id string, tweet string, tweet_date date, country_id string, batch_id long"
-DELTAS_SCHEMA = "country string, date date, token string, n long, batch_id long"
+DELTAS_SCHEMA = "country string, token string, n long, date date, batch_id long"
 
+# Each result of a stream with the stored results it is made from.
+RESULTS = {"quarantine": [], "posts": [], "counts": ["posts"], "docs": ["posts", "counts"],
+           "windows": ["posts", "counts"]}
 
-def overwrite_partitions(df: DataFrame, column: str, path: str) -> None:
+
+def overwrite_partitions(df: DataFrame, columns: str | list[str], path: str) -> None:
     """Replace only the partitions of ``path`` present in ``df`` (idempotent on replay)."""
     (df.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy(column).parquet(path))
+     .partitionBy(columns).parquet(path))
 
 
 class PageStream:
     """Paths and processing of one streaming ingest rooted at ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, stop_words: DataFrame,
-                 min_count: int = 2, k: int = 10, days: int = 2):
+                 min_count: int = 2, k: int = 10, days: int = 2, results: Iterable[str] = tuple(RESULTS)):
         self.spark = spark
         self.root = root.rstrip("/")
         self.stop_words = stop_words
         self.min_count, self.k, self.days = min_count, k, days
+        results = list(results)
+        self.results = {*results, *(source for r in results for source in RESULTS[r])}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -73,9 +81,17 @@ class PageStream:
         # The batch is parsed once and kept for the two uses below; a micro-batch is bounded
         # by the trigger size, and a lost block is recomputed from the batch's files.
         parsed = SP.parsed_pages(pages).persist()
-        overwrite_partitions(SP.quarantine(parsed).withColumn("batch_id", bid), "batch_id",
-                             self.path("quarantine"))
+        if "quarantine" in self.results:
+            overwrite_partitions(SP.quarantine(parsed).withColumn("batch_id", bid), "batch_id",
+                                 self.path("quarantine"))
+        if "posts" in self.results:
+            self._store_posts(parsed, batch_id)
+        parsed.unpersist()
+        if "counts" in self.results:
+            self._store_counts(batch_id)
 
+    def _store_posts(self, parsed: DataFrame, batch_id: int) -> None:
+        """Add the posts that no earlier batch has stored."""
         posts = SP.valid_posts(SP.page_posts(parsed))
         rows = posts.select(
             F.col("id").alias("tweet_id"), "author_id", clean_text("text").alias("tweet"),
@@ -89,19 +105,25 @@ class PageStream:
         earlier = (self.posts().where(F.col("batch_id") < batch_id).select("tweet_id", "country_id")
                    .join(keys, ["tweet_id", "country_id"], "left_semi"))
         new = (first.join(earlier, ["tweet_id", "country_id"], "left_anti")
-               .select("tweet_id", "author_id", "tweet", "tweet_date", "country_id", bid.alias("batch_id")))
+               .select("tweet_id", "author_id", "tweet", "tweet_date", "country_id",
+                       F.lit(batch_id).cast("long").alias("batch_id")))
         overwrite_partitions(new, "batch_id", self.path("posts"))
 
+    def _store_counts(self, batch_id: int) -> None:
+        """Count the words of the batch's new posts and refresh what depends on their dates."""
         added = self.posts().where(F.col("batch_id") == batch_id)
         words = TK.tokenize(added.where(F.col("country_id").isNotNull()), self.stop_words,
                             keep=["country_id", "tweet_date"])
-        overwrite_partitions(TK.daily_counts(words).withColumn("batch_id", bid), "batch_id",
-                             self.path("count_deltas"))
+        # By date first, so that a refresh reads the touched dates and not the whole history.
+        deltas = TK.daily_counts(words).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        overwrite_partitions(deltas, ["date", "batch_id"], self.path("count_deltas"))
 
-        parsed.unpersist()
+        if not self.results & {"docs", "windows"}:
+            return
         touched = [r[0] for r in added.select("tweet_date").distinct().collect() if r[0] is not None]
-        if touched:
+        if touched and "docs" in self.results:
             self._refresh_docs(touched)
+        if touched and "windows" in self.results:
             self._refresh_windows(touched)
 
     def counts(self) -> DataFrame:
