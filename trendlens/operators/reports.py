@@ -78,6 +78,20 @@ def retweet_share(posts: DataFrame) -> DataFrame:
             .withColumn("share", (F.col("n_retweets") / F.col("n_posts")).cast("double")))
 
 
+def post_spread(posts: DataFrame, tweets: DataFrame) -> DataFrame:
+    """Distinct retweets, retweeting accounts and searched countries of every retweeted post.
+
+    ``author_id`` is the smallest one stored for the retweeted post, NULL if it is not stored.
+    """
+    retweets = (posts.select("id", F.col("author_id").alias("account"), "query_country",
+                             F.explode("retweeted_ids").alias("tweet_id")).where(F.col("tweet_id").isNotNull()))
+    spread = retweets.groupBy("tweet_id").agg(
+        F.count_distinct("id").alias("n_retweets"), F.count_distinct("account").alias("n_accounts"),
+        F.count_distinct("query_country").alias("n_countries"))
+    authors = tweets.groupBy("tweet_id").agg(F.min("author_id").alias("author_id"))
+    return spread.join(authors, "tweet_id", "left")
+
+
 def coverage(countries: DataFrame, tweets: DataFrame, pages: DataFrame, docs: DataFrame) -> DataFrame:
     """How much each stage holds per country: pages, post rows, documents, last dates."""
     p = pages.groupBy(F.col("query_country").alias("country")).agg(F.count(F.lit(1)).alias("n_pages"))

@@ -24,7 +24,7 @@ from trendlens.operators import tokens as TK
 from trendlens.operators import trends as TR
 from trendlens.plans import pipelines as PL
 from trendlens.plans.warehouse import Warehouse
-from trendlens.session import as_date, latest_date, materialize, new_run_dir
+from trendlens.session import as_date, broadcast_if_small, latest_date, materialize, new_run_dir
 from trendlens.sources import search_pages as SP
 from trendlens.sources.sinks import read_csv_lines, write_dashboard_csv
 from trendlens.sources.tables import read_table
@@ -125,6 +125,11 @@ def retweet_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.retweet_share(_valid_posts(spark, data_dir))
 
 
+def retweeted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each post spread: its retweets, the accounts behind them and the countries that found them."""
+    return R.post_spread(_valid_posts(spark, data_dir), _t(spark, data_dir, "tweets"))
+
+
 # --- pipelines ---------------------------------------------------------------------------
 def pages_to_dashboard(spark: SparkSession, data_dir: str, as_of=None, days: int = 2,
                        min_count: int = 2, k: int = 10) -> DataFrame:
@@ -707,3 +712,26 @@ def trending_by_language(spark: SparkSession, data_dir: str, as_of=None, days: i
         as_of = latest_date(SP.valid_posts(SP.page_posts(pages)), post_date("created_at"))
     recent = PL.recent_posts_from_pages(pages, as_of, days, extra=("lang",))
     return PL.trending_long(recent, _t(spark, data_dir, "stop_words"), ["country_id", "lang"], min_count, k)
+
+
+def trend_example_posts(spark: SparkSession, data_dir: str, as_of=None, k: int = 10, examples: int = 3) -> DataFrame:
+    """The latest posts that use each word of a country's two-day top ten, to show why it trends."""
+    tweets = _t(spark, data_dir, "tweets")
+    end = _tweets_as_of(tweets, as_of)
+    recent = tweets.where(F.col("country_id").isNotNull()
+                          & F.col("tweet_date").between(F.lit(end - _dt.timedelta(days=1)), F.lit(end)))
+    totals = (_daily(spark, data_dir, recent).where(F.col("n") >= 2)
+              .groupBy("country", "token").agg(F.sum("n").alias("total")))
+    trending = materialize(_ranked(totals, "total", k).select("country", "token", F.col("rank").alias("token_rank")))
+    words = _words(spark, data_dir, recent, ("country_id", "tweet_id", "tweet_date", "tweet"))
+    # The few trending words meet the posts before anything is shuffled; one row is left per post and word.
+    posts = materialize(words.withColumnRenamed("country_id", "country")
+                        .join(broadcast_if_small(trending), ["country", "token"])
+                        .groupBy("country", "token", "token_rank", "tweet_id")
+                        .agg(F.max(F.struct("tweet_date", "tweet")).alias("post"))
+                        .select("country", "token", "token_rank", "tweet_id", "post.*"))
+    latest = TK.rank_within(posts, ["country", "token"], [F.desc("tweet_date"), F.desc("tweet_id")], examples, "post_rank")
+    counts = posts.groupBy("country", "token").agg(F.count(F.lit(1)).alias("n_posts"))
+    return latest.join(counts, ["country", "token"]).select(
+        "country", "token_rank", "token", "n_posts", F.col("post_rank").cast("int").alias("post_rank"),
+        "tweet_id", "tweet_date", "tweet")

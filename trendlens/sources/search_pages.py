@@ -73,6 +73,8 @@ def page_posts(pages: DataFrame) -> DataFrame:
         F.col("post.lang").alias("lang"),
         F.coalesce(F.exists("post.referenced_tweets", lambda r: r["type"] == "retweeted"),
                    F.lit(False)).alias("is_retweet"),
+        F.transform(F.filter("post.referenced_tweets", lambda r: r["type"] == "retweeted"),
+                    lambda r: r["id"]).alias("retweeted_ids"),
         "fetched_at",
     )
 
