@@ -8,8 +8,10 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from trendlens.operators import similarity
 from trendlens.operators.learn import forecast_next_day
 from trendlens.operators.similarity import near_duplicates
 from trendlens.plans import jobs
@@ -46,6 +48,34 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
 
 
+@pytest.mark.parametrize("block", [256, 16])
+def test_groups_of_variants_match_brute_force(spark, monkeypatch, block):
+    # The small block deals most buckets into many tiles.
+    monkeypatch.setattr(similarity, "BLOCK_SETS", block)
+    rng = random.Random(3)
+    posts = {}
+    for message in range(3):
+        fixed = [f"m{message}w{i}" for i in range(16)]
+        for p in range((300, 40, 5)[message]):
+            posts["CD"[p % 7 == 0], f"t{message}{p:03d}"] = {*fixed, *(f"v{i}x{rng.randrange(12)}" for i in range(4))}
+    posts["C", "empty"] = set()
+    tokens = spark.createDataFrame([(*key, w) for key, words in posts.items() for w in sorted(words)],
+                                   "country string, tweet_id string, token string")
+    frame = spark.createDataFrame(list(posts), "country string, tweet_id string")
+    got = {(r.country, r.tweet_id): (r.group_id, r.group_size)
+           for r in similarity.near_duplicate_groups(frame, tokens).collect()}
+    want, left = {}, set(posts)
+    while left:
+        group = stack = [left.pop()]
+        for key in stack:
+            near = {k for k in left if k[0] == key[0] and len(posts[k] & posts[key]) >= 0.8 * len(posts[k] | posts[key])}
+            left -= near
+            group += near
+        want |= {key: (min(t for _, t in group), len(group)) for key in group}
+    assert max(size for _, size in want.values()) > 200
+    assert got == want
+
+
 def test_forecast_is_least_squares(spark):
     end = dt.date(2024, 3, 30)
     hist = {end - dt.timedelta(days=i): n for i, n in enumerate([9, 7, 0, 5, 4, 0, 2, 1])}
