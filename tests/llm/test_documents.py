@@ -218,6 +218,18 @@ def test_budget_is_fitted_exactly():
         assert (sizes * taken).sum() == (sizes * start).sum() + max(x for x in rest if x <= room)
 
 
+def test_rare_lengths_keep_their_share():
+    r = np.random.default_rng(1)
+    sizes = np.unique(r.integers(15, 1500, 500))
+    counts = np.ones(len(sizes), np.int64)
+    budget = int(sizes.sum()) // 2
+    taken = np.array([mixing.fit_budget(sizes, counts, budget, seed) for seed in range(60)])
+    assert (taken @ sizes == budget).all()
+    for part in np.array_split(taken, 5, axis=1):
+        assert (abs(part.mean(axis=1) - 0.5) < 0.15).all()
+    assert (abs(taken.mean(axis=0) - 0.5) < 0.35).all()
+
+
 # Languages
 
 def test_languages_of_held_out_and_mixed_texts(spark, data_root):

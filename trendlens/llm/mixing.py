@@ -1,9 +1,10 @@
 """Mix sources to target weights by choosing whole documents that add up to each budget.
 
 Documents are counted by source and exact length. What a source owes beyond full repeats is
-a subset-sum problem over these counts: most of it is filled in proportion, so that every
-length keeps its share, and the rest by dynamic programming over a bounded knapsack. Of each
-length the documents with the smallest seeded hashes are taken.
+a subset-sum problem over these counts: most of it is filled in proportion, and the rest by
+dynamic programming over a bounded knapsack. Shares that are not whole are rounded up or
+down by seeded hashes, so that rare lengths keep theirs too. Of each length the documents
+with the smallest seeded hashes are taken.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.llm.arrays import mix
 from trendlens.llm.storage import stored
 from trendlens.session import broadcast_if_small
 
@@ -53,14 +55,62 @@ def source_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
         "source", "source_size", F.when(F.col("capped"), cap.cast("double")).otherwise(F.col("fits") * F.col("weight")).alias("target"))
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size to take so that their words come closest to ``budget`` from below."""
+def round_shares(parts: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Round each of ``parts`` (0 to 1) up with that probability, given ``draws`` from 0 to 1.
+
+    Neighbours settle their parts between them, so about as many are rounded up in every
+    stretch as its parts add up to.
+    """
+    up = np.zeros(len(parts), bool)
+    held, at = 0.0, -1
+    for i, (part, draw) in enumerate(zip(parts.tolist(), draws.tolist())):
+        both = held + part
+        if both < 1:
+            at = i if draw * both >= held else at
+            held = both
+        else:
+            # One of the two is rounded up, and the other one holds what is left.
+            first = draw * (2 - both) < 1 - part
+            up[at if first else i] = True
+            at, held = i if first else at, both - 1
+    # The last draw has settled a pair already; a new one decides what is still held.
+    if held > 0 and mix((draws[-1:] * 2.0**53).astype(np.uint64))[0] / 2.0**64 < held:
+        up[at] = True
+    return up
+
+
+def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 7) -> np.ndarray:
+    """How many documents of each size to take so that their words come closest to ``budget`` from below.
+
+    ``sizes`` are distinct and ascending. Each size gets its share, rounded up or down by a
+    seeded hash. Only as many of the documents gained by rounding up are given back as the
+    exact fit needs.
+    """
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = counts * budget // total if total < 1 << 31 else np.floor(counts * (budget / total)).astype(np.int64)
+    whole = counts * budget // total if total < 1 << 31 else np.floor(counts * (budget / total)).astype(np.int64)
+    hashes = mix(mix(sizes.astype(np.uint64)) + np.uint64(seed % (1 << 64)))
+    up = round_shares(np.clip(counts * (budget / total) - whole, 0, 1), hashes / 2.0**64) & (whole < counts)
+    order = np.argsort(mix(hashes + np.uint64(1)), kind="stable")
+    gained, back, best = order[up[order]], 0, None
+    while True:
+        taken = whole.copy()
+        taken[gained[back:]] += 1
+        if (sizes * taken).sum() <= budget:
+            taken = _fill(sizes, counts, taken, budget, order)
+            if best is None or (sizes * taken).sum() > (sizes * best).sum():
+                best = taken
+            if (sizes * best).sum() == budget or back == len(gained):
+                return best
+        # One by one at first, then in growing steps.
+        back = min(len(gained), back + 1 + back // 8)
+
+
+def _fill(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, budget: int, order: np.ndarray) -> np.ndarray:
+    """Add documents to ``taken``, trying sizes in ``order``, so that the words come closest to ``budget`` from below."""
     left, rest = counts - taken, budget - int((sizes * taken).sum())
-    for i in np.argsort(-sizes):
+    for i in order:
         if rest > EXACT_WORDS:
             more = min(int(left[i]), (rest - EXACT_WORDS) // int(sizes[i]))
             taken[i] += more
@@ -69,7 +119,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     # reached[w]: the size and number of documents that first made a sum of w words.
     open_sums, size_of, number_of = np.ones(rest + 1, bool), np.zeros(rest + 1, np.int64), np.zeros(rest + 1, np.int64)
     open_sums[0] = False
-    for i in np.argsort(-sizes):
+    for i in order:
         if not open_sums[rest]:
             break
         size, old = int(sizes[i]), np.flatnonzero(~open_sums)
@@ -87,16 +137,16 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     return taken
 
 
-def _plan(lengths: DataFrame, targets: DataFrame) -> DataFrame:
+def _plan(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Full repeats and further documents (source, size, n, repeats, extra) for every length of every source."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         target, size = float(rows["target"].iloc[0]), int(rows["source_size"].iloc[0])
         repeats = int(target // size) if size else 0
-        rows = rows.assign(repeats=repeats, extra=0)
+        rows = rows.sort_values("size").assign(repeats=repeats, extra=0)
         words = rows["size"] > 0
         budget = round(target - repeats * size)
         if budget and words.any():
-            rows.loc[words, "extra"] = fit_budget(rows.loc[words, "size"].to_numpy(), rows.loc[words, "n"].to_numpy(), budget)
+            rows.loc[words, "extra"] = fit_budget(rows.loc[words, "size"].to_numpy(), rows.loc[words, "n"].to_numpy(), budget, seed)
         return rows[["source", "size", "n", "repeats", "extra"]]
 
     return (lengths.join(targets, lengths["source"].eqNullSafe(targets["source"])).drop(targets["source"])
@@ -142,7 +192,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats:
     weights = (position_weights(docs) if weights is None else weights).select(F.col("source").alias("named"), "weight")
     targets = stored(source_targets(totals.join(weights, F.col("source").eqNullSafe(F.col("named"))).drop("named"), max_repeats),
                      "mix-targets")
-    plan = stored(_plan(lengths, targets), "mix-plan")
+    plan = stored(_plan(lengths, targets, seed), "mix-plan")
     cuts = _cuts(sized, plan)
     rules = stored(
         plan.join(cuts, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")), "left")
