@@ -51,3 +51,15 @@ def test_overlaps_survive_replaced_words(spark):
     assert find_overlaps(odd(spark), benchmark).count() == 0
     assert find_overlaps(frame(spark, texts), benchmark.where("false")).count() == 0
     assert find_overlaps(frame(spark, texts).where("false"), benchmark).count() == 0
+
+
+def test_overlaps_of_short_unspaced_and_long_items(spark):
+    r = rng(2)
+    long = phrase(r, 200, 10**6).split()
+    items = ["Osmium", "red kite rising", "seven small boats left the harbour today", "今日は天気がいいから散歩しましょう", " ".join(long)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{phrase(r, 20)} {item} {phrase(r, 20)}" for item in items[:3]]
+    texts += ["彼は言った今日は天気がいいから散歩しましょうと", phrase(r, 20) + " " + " ".join(long[50:90]),
+              "red kite falling, seven small cars, 今日は雨", " ".join(long[50:70])]
+    got = {(row["doc_id"], row["item_id"]): row["matched_words"] for row in find_overlaps(frame(spark, texts), benchmark).collect()}
+    assert got == {(0, 0): 1, (1, 1): 3, (2, 2): 7, (3, 3): 17, (4, 4): 40}
