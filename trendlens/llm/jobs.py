@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.llm.centroids import cluster_vectors
 from trendlens.llm.decontaminate import find_overlaps
 from trendlens.llm.language import held_out, label_languages, train
 from trendlens.llm.line_dedup import drop_shared_lines
 from trendlens.llm.mixing import mix_sources
+from trendlens.llm.personal_data import find_personal_data, span_list
 from trendlens.llm.piece_counts import count_pieces
 from trendlens.llm.repetition import judge_quality
+from trendlens.llm.search import search
 from trendlens.llm.sharding import assign_shards
 from trendlens.llm.shingle_join import near_duplicates
 from trendlens.llm.token_store import read_tokens, write_tokens
@@ -87,3 +91,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(documents(spark, data_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "longest_repeat", "n_long_repeat_words")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    found = find_personal_data(documents(spark, data_dir))
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.plain AND s.kind = '{k}')) AS long)").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(F.expr(span_list("filter(spans, s -> s.plain)")), 256).alias("base_sha256"),
+                        F.expr(span_list("spans")).alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that come closest to each benchmark item."""
+    return search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding vector, with the spread of its cluster and of all."""
+    found = cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    spread = {row["cluster"]: row["inertia"] for row in found.vectors.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in found.centroids]
+    about = spark.createDataFrame([(c, n, sum(spread.values()), digests[c]) for c, n in spread.items()],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.vectors.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
