@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 16
 # Ids of so many different words are kept in each Python process.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
 ENTRY = "struct<doc_id: {kind}, first: bigint, n_tokens: bigint>"
 
@@ -41,7 +41,9 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # Words used lately, and those of the time before; what isn't used again goes.
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         special = self.tokenizer.get_added_tokens_decoder()
         self.mark_id, self.mark = next(((i, t.content) for i, t in special.items()), (None, None))
 
@@ -49,8 +51,6 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         if self.mark is None or any(self.mark in w for w in words):
             self.known.update((w, self._ids(w).tobytes()) for w in words)
             return
@@ -64,10 +64,13 @@ class WordEncoder:
         words = text.replace("\n", " ").split(" ")
         new = set(words).difference(self.known)
         if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
+            if len(self.known) + len(new) > CACHED_WORDS // 2:
+                self.before, self.known = self.known, {}
                 new = set(words)
-            self._learn(list(new))
+            again = new & self.before.keys()
+            self.known.update((w, self.before[w]) for w in again)
+            if len(again) < len(new):
+                self._learn(list(new - again))
         return b"".join(map(self.known.__getitem__, words))
 
 
