@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # In this order where spans start together.
-KINDS = ["email", "ip", "card", "phone", "iban", "secret"]
+KINDS = ["email", "ip", "card", "phone", "iban", "secret", "key_id"]
 # A doubtful span (not one of the plain patterns) counts from this score on.
 MIN_SCORE = 0.5
 # Characters before a span in which context words are looked for.
 CONTEXT = 40
 
-SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "secret": 0.3}
+SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "secret": 0.3, "key_id": 0.9}
 
 # Words that make a kind more or less likely where they stand shortly before a span.
 HINTS = {
@@ -32,6 +32,7 @@ HINTS = {
     "phone": (r"phone|tel|call|mobile|fax|whatsapp|handy|m[oó]vil", None),
     "iban": (r"iban|account|bank|konto|cuenta|compte", None),
     "secret": (r"token|secret|password|passwd|api[_ -]?key|access[_ -]?key|credential", r"commit|sha-?1|sha-?256|md5|checksum|digest"),
+    "key_id": (r"key|aws", None),
 }
 _HINTS = {kind: [h and re.compile(rf"(?<!\w)(?:{h})s?(?!\w)", re.IGNORECASE) for h in hints] for kind, hints in HINTS.items()}
 
@@ -54,7 +55,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LONG_NUMBER = re.compile(r"[0-9]{14,19}(?![0-9])|[3-6][0-9]{3}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
 _IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
 _IBAN_TAILS = {n: re.compile(rf"(?:\x20?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(IBAN_LENGTHS.values())}
-_HEX = re.compile(r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])")
+_HEX = re.compile(r"(?<![A-Za-z0-9])(?:[0-9a-f]{16,128}|[0-9A-F]{16,128})(?![A-Za-z0-9])")
+# Ids of cloud access keys have a fixed form.
+_KEY_ID = re.compile(r"(?<![A-Za-z0-9])A[KS]IA[0-9A-Z]{16}(?![A-Za-z0-9])")
 
 
 class Span(NamedTuple):
@@ -137,6 +140,8 @@ def _secrets(text: str) -> Iterator[Span]:
     for m in _HEX.finditer(text):
         if not m[0].isdigit() and not m[0].isalpha():
             yield Span(*m.span(), "secret", False)
+    for m in _KEY_ID.finditer(text):
+        yield Span(*m.span(), "key_id", False)
 
 
 FINDERS: list[Callable[[str], Iterator[Span]]] = [_emails, _ips, _cards, _phones, _ibans, _secrets]
