@@ -97,7 +97,7 @@ def test_forecast_is_least_squares(spark):
 def test_topics_and_vectors_cover_the_posts(spark, data_root):
     sf = os.path.join(data_root, "sf0.001")
     topics = jobs.topic_clusters(spark, sf, k=4)
-    tweets = jobs.read_table(spark, sf, "tweets").where("country_id IS NOT NULL")
+    tweets = jobs.read_table(spark, sf, "tweets")
     texts = tweets.groupBy("tweet_id").agg(F.max("tweet").alias("tweet"), F.min("country_id").alias("country_id"))
     stops = jobs.read_table(spark, sf, "stop_words")
     posts = jobs.TK.tokenize(texts, stops, keep=["tweet_id"]).select("tweet_id").distinct().count()

@@ -134,3 +134,30 @@ def token_docs_violations(docs: DataFrame, countries: DataFrame) -> DataFrame:
             .when(F.size(F.array_distinct(t_vals)) != F.size(t_vals), "repeat")
             .when(~sorted_ok, "order"))
     return known.select("doc_id", rule.alias("rule")).where(F.col("rule").isNotNull())
+
+
+def audit_docs(true_counts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Compare stored word documents with the true daily counts, per country and date.
+
+    ``true_counts`` has (country, date, token, n); stored counts of a country and date add up over
+    its documents, as the dashboard adds them. ``status`` tells documents that are missing, have no
+    posts behind them (unfounded), agree (equal) or don't (different). Documents without a country
+    or a valid date are left out. One grouping by word and one by country and date, no join.
+    """
+    valid = docs.where(F.col("country").isNotNull()).withColumn("date", date_text_valid("date")).where("date IS NOT NULL")
+    zero = F.lit(0).cast("long")
+    true = true_counts.select("country", "date", "token", F.col("n").alias("true"), zero.alias("stored"), zero.alias("docs"))
+    stored = (valid.select("country", "date", F.explode("tokens").alias("t")).where("t.token IS NOT NULL AND t.n IS NOT NULL")
+              .select("country", "date", "t.token", zero.alias("true"), F.col("t.n").alias("stored"), zero.alias("docs")))
+    # Documents themselves count under a null word, also those without words.
+    number = valid.select("country", "date", F.lit(None).cast("string").alias("token"), zero.alias("true"), zero.alias("stored"),
+                          F.lit(1).cast("long").alias("docs"))
+    words = (true.unionByName(stored).unionByName(number).groupBy("country", "date", "token")
+             .agg(*(F.sum(c).alias(c) for c in ("true", "stored", "docs"))))
+    days = words.groupBy("country", "date").agg(
+        F.sum("docs").alias("n_docs"), F.count_if(F.col("true") > 0).alias("n_words"), F.count_if(F.col("true") != F.col("stored")).alias("n_wrong"),
+        F.sum("true").alias("true_total"), F.sum("stored").alias("stored_total"))
+    status = (F.when(F.col("n_docs") == 0, "missing").when(F.col("n_words") == 0, "unfounded")
+              .when(F.col("n_wrong") == 0, "equal").otherwise("different"))
+    return days.select("country", F.date_format("date", "yyyy-MM-dd").alias("date"), "n_docs", "n_words", "n_wrong",
+                       "true_total", "stored_total", status.alias("status"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import format_tokens
@@ -53,3 +53,18 @@ def dashboard_from_docs(docs: DataFrame, countries: DataFrame, as_of, days: int
                         k: int = 10) -> DataFrame:
     """Dashboard rows from stored word documents (all documents of the window count)."""
     return dashboard_rows(top_tokens_long(docs, as_of, days, k), countries)
+
+
+def trend_episodes(rolling: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which a word stands in its country's top list.
+
+    ``rolling`` has (as_of, country, rank, token, total), one row per day and rank. Within a run
+    the day minus its number in the word's own order stays the same, which names the run.
+    """
+    order = Window.partitionBy("country", "token").orderBy("as_of")
+    runs = rolling.withColumn("_run", F.date_sub("as_of", F.row_number().over(order)))
+    # The greatest total comes with its earliest day: the smallest pair of (-total, day).
+    peak = F.min(F.struct((-F.col("total")).alias("less"), "as_of"))
+    return runs.groupBy("country", "token", "_run").agg(
+        F.min("as_of").alias("first_date"), F.max("as_of").alias("last_date"), F.count(F.lit(1)).alias("n_days"),
+        F.min("rank").alias("best_rank"), F.max("total").alias("peak_total"), peak["as_of"].alias("peak_date")).drop("_run")

@@ -23,6 +23,7 @@ from trendlens.operators import reports as R
 from trendlens.operators import tokens as TK
 from trendlens.operators import trends as TR
 from trendlens.plans import pipelines as PL
+from trendlens.plans import upkeep as U
 from trendlens.plans.warehouse import Warehouse
 from trendlens.session import as_date, broadcast_if_small, latest_date, materialize, new_run_dir
 from trendlens.sources import search_pages as SP
@@ -233,6 +234,29 @@ def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.refetch_changes(new, _t(spark, data_dir, "tweets"))
 
 
+def recount_late_posts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The word documents after landed pages were merged and the documents they affect recounted."""
+    wh = fresh_warehouse(spark, data_dir, "late", ("tweets", "token_counts"), warehouse)
+    return U.recount_late_posts(wh, _t(spark, data_dir, "search_pages"), _t(spark, data_dir, "stop_words"))
+
+
+def erase_authors(spark: SparkSession, data_dir: str, author_ids: list[str] = ("1000",), warehouse: str | None = None) -> DataFrame:
+    """The word documents after accounts were erased from posts, pages and users."""
+    wh = fresh_warehouse(spark, data_dir, "erase", ("tweets", "token_counts", "users", "search_pages"), warehouse)
+    return U.erase_authors(wh, list(author_ids), _t(spark, data_dir, "stop_words"))
+
+
+def replay_daily_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each day's top words as they stood that day, from running the project day by day over all landed pages."""
+    return U.replay_daily_runs(fresh_warehouse(spark, data_dir, "replay", root=warehouse),
+                               _t(spark, data_dir, "search_pages"), _t(spark, data_dir, "stop_words"))
+
+
+def resume_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next search for each country, going on where the landed pages end."""
+    return SP.next_searches(_t(spark, data_dir, "countries"), _t(spark, data_dir, "search_pages"))
+
+
 # --- words ---------------------------------------------------------------------------------
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counted word occurrence of every stored post."""
@@ -283,6 +307,11 @@ def rolling_trends(spark: SparkSession, data_dir: str, min_count: int = 2, k: in
     return ranked.select("as_of", "country", F.col("rank").cast("int").alias("rank"), "token", "total")
 
 
+def trend_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each word trended in each country: unbroken runs of days in its top ten, with their peaks."""
+    return TR.trend_episodes(rolling_trends(spark, data_dir))
+
+
 def _recent_words(spark: SparkSession, data_dir: str, as_of, days: int = 2):
     tweets = _t(spark, data_dir, "tweets")
     end = _tweets_as_of(tweets, as_of)
@@ -416,6 +445,12 @@ def token_docs_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.token_docs_violations(_t(spark, data_dir, "token_counts"), _t(spark, data_dir, "countries"))
 
 
+def audit_token_docs(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
+    """How the stored word documents of each country and date compare with the posts."""
+    true = _daily(spark, data_dir).where(F.col("n") >= min_count)
+    return Q.audit_docs(true, _t(spark, data_dir, "token_counts"))
+
+
 # --- approximate and sampled ------------------------------------------------------------
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct words per (country, day)."""

@@ -6,6 +6,7 @@ Tables (posts, dimensions and word documents):
 * ``tweets_staging``  the batch of an upsert, one row per merge key
 * ``countries``       the country dimension
 * ``users``, ``user_countries``
+* ``search_pages``    landed pages, partitioned by the date of landing
 * ``token_counts``    word documents, partitioned by ``date`` (text)
 
 Partition-level replacement uses dynamic partition overwrite, and partitions that a
@@ -15,10 +16,15 @@ A replacement can be stopped at any point. Its rows are first written to a scrat
 a new name, then recorded, then applied. ``recover`` applies what was recorded but not
 finished; whatever was not recorded has changed nothing. Scratch tables (``_stage_*``) of
 stopped runs stay until someone drops them.
+
+Sessions whose catalog forgets its tables (those without a metastore) find them again by
+their folders under the root. Such a table is external for the catalog, which then deletes
+no files of its own accord, so rows are always removed by overwriting them first.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 import uuid
 from collections.abc import Callable
@@ -38,10 +44,16 @@ DDL = {
                   "longitude DECIMAL(9,6)", None),
     "users": ("user_id STRING, user_name STRING", None),
     "user_countries": ("user_id STRING, country_id STRING", None),
+    "search_pages": ("page_id BIGINT, query_country STRING, fetched_at TIMESTAMP_NTZ, body STRING, "
+                     "fetched_on DATE", "fetched_on"),
     "token_counts": ("doc_id STRING, country STRING, tokens ARRAY<STRUCT<token: STRING, n: BIGINT>>, "
                      "inserted_at TIMESTAMP_NTZ, date STRING", "date"),
 }
 
+DATE_PARTITIONS = ("tweet_date", "fetched_on")
+# Partition columns that follow from another one and need not be given.
+DERIVED = {"fetched_on": "to_date(fetched_at)"}
+
 # One row when a replacement is staged and one when it is applied; without dates it is of the whole table.
 REPLACEMENT = "table string, staged string, dates array<string>, applied boolean"
 
@@ -50,6 +62,7 @@ RELATIONAL = ["tweets", "tweets_staging", "countries", "users", "user_countries"
 PUBLIC_COLUMNS = {
     "tweets": [f.name for f in schemas.TWEETS.fields],
     "tweets_staging": [f.name for f in schemas.TWEETS.fields],
+    "search_pages": [f.name for f in schemas.SEARCH_PAGES.fields],
     "token_counts": [f.name for f in schemas.TOKEN_COUNTS.fields],
 }
 
@@ -71,9 +84,19 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def exists(self, table: str) -> bool:
+    def _folder(self, table: str) -> str:
+        return self.path("db", table)
+
+    def _known(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
+    def _on_disk(self, table: str) -> bool:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder(table))
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+    def exists(self, table: str) -> bool:
+        return self._known(table) or self._on_disk(table)
+
     def read(self, table: str) -> DataFrame:
         df = self.spark.table(self.name(table))
         cols = PUBLIC_COLUMNS.get(table)
@@ -81,11 +104,21 @@ class Warehouse:
 
     # DDL -----------------------------------------------------------------------------
     def create(self, table: str) -> None:
+        """Create a table, or find it again where an earlier session has left it."""
+        if self._known(table):
+            return
         cols, part = DDL[table]
         parted = f" PARTITIONED BY ({part})" if part else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet{parted}")
+        found = self._on_disk(table)
+        at = f" LOCATION '{_sql_text(self._folder(table))}'" if found else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet{parted}{at}")
+        if found and part:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
     def drop(self, table: str) -> None:
+        if table in DDL and self.exists(table):
+            self.create(table)
+            self._insert(table, self.spark.createDataFrame([], DDL[table][0]), "static")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
     def reset_tables(self) -> None:
@@ -108,7 +141,7 @@ class Warehouse:
         and split a very large date across several tasks.
         """
         cols = [c.strip().split(" ")[0] for c in _split_columns(DDL[table][0])]
-        out = df.select(*cols)
+        out = df.withColumns({c: F.expr(DERIVED[c]) for c in cols if c in DERIVED and c not in df.columns}).select(*cols)
         part = DDL[table][1]
         return out.hint("rebalance", part) if part else out
 
@@ -126,8 +159,7 @@ class Warehouse:
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a whole unpartitioned table (the input must not read the same table)."""
         self.create(table)
-        self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
-        self._ordered(table, df).write.insertInto(self.name(table), overwrite=False)
+        self._insert(table, df, "static")
 
     def replace_partitions(self, table: str, label: str, touched: list) -> None:
         """Replace the partitions present in the copy staged as ``label``; drop the ``touched`` ones it lacks."""
@@ -168,12 +200,21 @@ class Warehouse:
 
     def _apply(self, table: str, staged: str, dates: list[str | None] | None) -> None:
         """Overwrite a table, or only the partitions in the staged copy; doing it again changes nothing."""
-        rows = self.spark.table(self.name(staged))
+        rows = self.spark.table(self.name(staged)) if self._known(staged) else self.spark.read.parquet(self._folder(staged))
+        self._insert(table, rows, "static" if dates is None else "dynamic")
+        if dates:
+            present = {r[0] for r in rows.select(F.col(DDL[table][1]).cast("string")).distinct().collect()}
+            for value in dates:
+                if value not in present:
+                    self.drop_partition(table, value)
+
+    def _insert(self, table: str, rows: DataFrame, mode: str) -> None:
+        """Overwrite the whole table (``static``) or the partitions that ``rows`` has (``dynamic``)."""
         # insertInto ignores the writer option, so the session value is switched for this
         # write only and the caller's setting is restored afterwards.
         key = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "static" if dates is None else "dynamic")
+        self.spark.conf.set(key, mode)
         try:
             self._ordered(table, rows).write.insertInto(self.name(table), overwrite=True)
         finally:
@@ -181,11 +222,6 @@ class Warehouse:
                 self.spark.conf.unset(key)
             else:
                 self.spark.conf.set(key, before)
-        if dates:
-            present = {r[0] for r in rows.select(F.col(DDL[table][1]).cast("string")).distinct().collect()}
-            for value in dates:
-                if value not in present:
-                    self.drop_partition(table, value)
 
     def partitions(self, table: str) -> list:
         """Partition values of a table, from the catalog (no data is read)."""
@@ -194,8 +230,7 @@ class Warehouse:
         for row in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect():
             text = row[0].split("=", 1)[1]
             out.append(None if text == "__HIVE_DEFAULT_PARTITION__" else _unescape(text))
-        if part == "tweet_date":
-            import datetime as _dt
+        if part in DATE_PARTITIONS:
             out = [None if v is None else _dt.date.fromisoformat(v) for v in out]
         return out
 
@@ -203,10 +238,13 @@ class Warehouse:
         part = DDL[table][1]
         if value is None:
             spec = f"{part}=NULL"
-        elif part == "tweet_date":
+        elif part in DATE_PARTITIONS:
             spec = f"{part}=DATE'{value}'"
         else:
             spec = f"{part}='{_sql_text(value)}'"
+        columns = [c for c in _split_columns(DDL[table][0]) if not c.startswith(part + " ")]
+        nothing = ", ".join(f"CAST(NULL AS {c.split(' ', 1)[1]})" for c in columns)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({spec}) SELECT {nothing} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({spec})")
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:

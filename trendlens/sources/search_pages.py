@@ -15,6 +15,9 @@ from trendlens.functions.text import clean_text, post_date
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
 
+# What every search asks for besides the country's name: English original posts with a hashtag.
+SEARCH_RULES = "has:hashtags -is:retweet lang:en"
+
 POST_COLUMNS = ["page_id", "pos", "query_country", "id", "author_id", "text",
                 "created_at", "lang", "is_retweet"]
 
@@ -135,6 +138,55 @@ def page_users(pages: DataFrame) -> DataFrame:
             .where(F.col("user_id").isNotNull()))
 
 
+def names_author(body: str, author_ids: list[str]) -> Column:
+    """Whether a body holds one of the ids as a whole JSON string, wherever it stands, or is cut off after it."""
+    def named(i: Column) -> Column:
+        return F.col(body).contains(F.concat(F.lit('"'), i, F.lit('"'))) | F.col(body).endswith(F.concat(F.lit('"'), i))
+
+    return F.coalesce(F.exists(F.lit(author_ids), named), F.lit(False))
+
+
+def without_authors(pages: DataFrame, author_ids: list[str]) -> DataFrame:
+    """Landed pages without the posts and user entries of some accounts; everything else stays.
+
+    A body that isn't valid JSON can't be taken apart, so it is emptied if it names one of them.
+    """
+    ids = F.lit(author_ids)
+
+    def others(items: Column, key: str) -> Column:
+        listed = F.variant_get(items, "$", "array<variant>")
+        kept = F.filter(listed, lambda x: ~F.coalesce(F.array_contains(ids, F.try_variant_get(x, f"$.{key}", "string")), F.lit(False)))
+        return F.to_variant_object(kept)
+
+    def within(whole: Column, name: str, change) -> Column:
+        """An object with the value of ``name`` changed, where it has one."""
+        fields = F.variant_get(whole, "$", "map<string,variant>")
+        return F.to_variant_object(F.transform_values(fields, lambda k, v: F.when(k == name, change(v)).otherwise(v)))
+
+    page = F.try_parse_json("body")
+    edited = within(page, "data", lambda posts: others(posts, "author_id"))
+    edited = within(edited, "includes", lambda more: within(more, "users", lambda users: others(users, "id")))
+    body = F.when(valid_body() & page.isNotNull(), F.to_json(edited)).otherwise(F.lit(""))
+    return pages.withColumn("body", F.when(names_author("body", author_ids), body).otherwise(F.col("body")))
+
+
+def next_searches(countries: DataFrame, pages: DataFrame) -> DataFrame:
+    """One search for each country that goes on where its landed pages end.
+
+    ``since_id`` is the greatest post id of all its pages, as a number; ``next_token`` that of its
+    latest page. Both are null for a country without them. Only valid pages count.
+    """
+    landed = F.from_json("body", "data array<struct<id: string>>, meta struct<next_token: string>")
+    ids = F.transform(F.filter("page.data", lambda p: p["id"].rlike(r"\A[0-9]{1,25}\z")), lambda p: p["id"].cast("decimal(25,0)"))
+    found = (pages.where(valid_body()).select("query_country", "fetched_at", "page_id", landed.alias("page"))
+             .groupBy(F.col("query_country").alias("country"))
+             .agg(F.max(F.array_max(ids)).cast("string").alias("since_id"),
+                  F.max(F.struct("fetched_at", "page_id", "page.meta.next_token"))["next_token"].alias("next_token")))
+    names = countries.select(F.col("country_name").alias("country")).distinct()
+    return names.join(found, "country", "left").select(
+        "country", F.concat("country", F.lit(f" {SEARCH_RULES}")).alias("query"), "since_id", "next_token")
+
+
 def read_landed_json(spark, root: str) -> DataFrame:
     """Landed raw responses, one JSON document per file under ``root/country=<name>/``.
 

@@ -16,20 +16,24 @@ def decimal_text(col: Column) -> Column:
     return F.regexp_replace(trimmed, r"\.$", ".0")
 
 
+def csv_field(col: str) -> Column:
+    """A text as a CSV field, in double quotes only if it holds a comma, a quote or a line break."""
+    quoted = F.concat(F.lit('"'), F.replace(F.col(col), F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(F.col(col).rlike('[,"\\r\\n]'), quoted).otherwise(F.col(col))
+
+
 def dashboard_csv_lines(rows: DataFrame) -> DataFrame:
     """The CSV lines of dashboard rows: header, then one line per row ordered by Country.
 
     Columns: line_no (0 is the header) and line. The index column is 0-based and unnamed,
-    coordinates are plain decimals and Tokens is always quoted. A dashboard has at most one
+    coordinates are plain decimals and text is quoted only where it must be. A dashboard has at most one
     row per country, so the final numbering window is bounded by the dimension's size.
     """
     numbered = rows.withColumn("_i", F.row_number().over(Window.orderBy("Country")) - 1)
     body = numbered.select(
         (F.col("_i") + 1).cast("int").alias("line_no"),
-        F.concat_ws(",", F.col("_i").cast("string"), F.col("Country"),
-                    decimal_text("Latitude"), decimal_text("Longitude"),
-                    F.concat(F.lit('"'), F.regexp_replace("Tokens", '"', '""'), F.lit('"'))
-                    ).alias("line"))
+        F.concat_ws(",", F.col("_i").cast("string"), csv_field("Country"),
+                    decimal_text("Latitude"), decimal_text("Longitude"), csv_field("Tokens")).alias("line"))
     header = rows.sparkSession.createDataFrame([(0, CSV_HEADER)], "line_no int, line string")
     return header.unionByName(body)
 
