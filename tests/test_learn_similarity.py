@@ -105,7 +105,9 @@ def test_topics_and_vectors_cover_the_posts(spark, data_root):
     assert topics.where(F.col("top_words").isNull()).count() == 0
     vectors = jobs.token_embeddings(spark, sf)
     assert vectors.where(F.size("vector") != 32).count() == 0
-    assert vectors.where(F.col("total") < 5).count() == 0
+    # Every word has a vector, rare ones too.
+    words = jobs.TK.tokenize(tweets, stops, keep=[])
+    assert {(r.token, r.total) for r in vectors.collect()} == {tuple(r) for r in words.groupBy("token").count().collect()}
 
 
 def test_forecast_covers_each_trending_word(spark):
