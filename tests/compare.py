@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["countries", "country_regions", "stop_words", "users", "search_pages", "tweets", "token_counts"]
+TABLES = ["countries", "country_regions", "stop_words", "users", "search_pages", "tweets", "token_counts", "stream_posts"]
 
 
 def data_root() -> str:

@@ -53,6 +53,13 @@ def post_instant(created_at) -> Column:
     )
 
 
+def wall_micros(at) -> Column:
+    """Microseconds from 1970 to a wall-clock time; no time zone, and so no clock change, plays a part."""
+    c = _c(at)
+    minutes = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def split_pieces(text) -> Column:
     """Pieces of a text split at every single space; two spaces give an empty piece."""
     return F.split(_c(text), " ", -1)

@@ -621,6 +621,20 @@ def near_duplicate_posts(spark: SparkSession, data_dir: str, threshold: float =
     return near_duplicates(words.select(F.col("country_id").alias("country"), "tweet_id", "token"), threshold)
 
 
+def coordinated_accounts(spark: SparkSession, data_dir: str, minutes: int = 10, min_posts: int = 3) -> DataFrame:
+    """Groups of accounts that keep posting nearly the same texts within minutes of each other."""
+    from trendlens.operators import campaigns
+    return campaigns.coordinated_accounts(_t(spark, data_dir, "stream_posts"), _t(spark, data_dir, "stop_words"), minutes, min_posts)
+
+
+def campaign_driven_trends(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> DataFrame:
+    """Each country's two-day top words with and without the posts of coordinated accounts."""
+    from trendlens.operators import campaigns
+    posts, stops = _t(spark, data_dir, "stream_posts"), _t(spark, data_dir, "stop_words")
+    as_of = latest_date(posts, F.to_date("created_at")) if as_of is None else as_date(as_of)
+    return campaigns.campaign_trends(posts, coordinated_accounts(spark, data_dir), stops, as_of, k=k)
+
+
 # --- learning ---------------------------------------------------------------------------------
 def country_from_tokens_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the country of each newly landed post from its words (naive Bayes)."""

@@ -24,6 +24,15 @@ SEARCH_PAGES = T.StructType([
     T.StructField("body", S),
 ])
 
+STREAM_POSTS = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("post_id", S),
+    T.StructField("author_id", S),
+    T.StructField("created_at", T.TimestampNTZType()),
+    T.StructField("text", S),
+    T.StructField("country_name", S),
+])
+
 TWEETS = T.StructType([
     T.StructField("tweet_id", S),
     T.StructField("author_id", S),

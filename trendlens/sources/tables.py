@@ -12,6 +12,7 @@ SCHEMAS = {
     "stop_words": schemas.STOP_WORDS,
     "users": schemas.USERS,
     "search_pages": schemas.SEARCH_PAGES,
+    "stream_posts": schemas.STREAM_POSTS,
     "tweets": schemas.TWEETS,
     "token_counts": schemas.TOKEN_COUNTS,
 }
