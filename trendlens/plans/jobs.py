@@ -567,6 +567,14 @@ def streaming_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_all_pages(spark, data_dir, "quarantine").quarantined()
 
 
+def streaming_mention_storms(spark: SparkSession, data_dir: str, gap: str = "10 MINUTES", min_accounts: int = 5) -> DataFrame:
+    """Storms of the post stream: many accounts mentioning the same account within minutes."""
+    from trendlens.streaming.storms import MentionStream
+    stream = MentionStream(spark, new_run_dir(spark, "storms"), _t(spark, data_dir, "users"), gap, min_accounts)
+    stream.start(f"{data_dir.rstrip('/')}/stream_posts.parquet*").awaitTermination()
+    return stream.storms()
+
+
 # --- vocabulary comparisons ----------------------------------------------------------------
 def _country_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     from trendlens.operators.similarity import country_term_freq
