@@ -1,7 +1,7 @@
 """Job entry points: each takes a SparkSession and a folder of stored tables.
 
-The folder holds one parquet file (or folder) per table: ``countries``, ``stop_words``,
-``users``, ``search_pages``, ``tweets`` and ``token_counts``. Jobs that write start a fresh
+The folder holds one parquet file (or folder) per table: ``countries``, ``country_regions``,
+``stop_words``, ``users``, ``search_pages``, ``tweets``, ``token_counts`` and ``stream_posts``. Jobs that write start a fresh
 warehouse under the session's shared folder (``spark.checkpoint.dir``), load the tables
 they update into it, run the pipeline and return its result as a DataFrame.
 
