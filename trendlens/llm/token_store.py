@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 16
 # Ids of so many different words are kept in each Python process.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 
 ENTRY = "struct<doc_id: {kind}, first: bigint, n_tokens: bigint>"
 
@@ -48,7 +48,8 @@ class WordEncoder:
         self.mark_id, self.mark = next(((i, t.content) for i, t in special.items()), (None, None))
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # The fast call leaves out the positions of tokens, which take as long as the ids.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
         if self.mark is None or any(self.mark in w for w in words):
