@@ -94,18 +94,15 @@ def test_late_posts_after_a_stop(spark, sf, inputs, monkeypatch):
 
 
 def test_erased_accounts_are_gone_everywhere(spark, sf, inputs, monkeypatch):
-    pages, stops = inputs
+    _, stops = inputs
     ids = ["1000"] + [r[0] for r in read_table(spark, sf, "tweets").select("author_id").distinct().orderBy("author_id").limit(3).collect()]
     wh = jobs.fresh_warehouse(spark, sf, "erase-stop", ("tweets", "token_counts", "users", "search_pages"))
     before = {t: _bag(wh.read(t)) for t in ("tweets", "users", "search_pages")}
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        original = Warehouse.replace_all
-
         def stop(self, table, *args):
             raise Stopped
         patch.setattr(Warehouse, "replace_all", stop)  # the posts are gone, the users are not
         upkeep.erase_authors(wh, ids, stops)
-    assert original is Warehouse.replace_all
     wh = Warehouse(spark, wh.root)
     docs = _bag(upkeep.erase_authors(wh, ids, stops))
     assert docs == _bag(jobs.erase_authors(spark, sf, ids)) == _bag(upkeep.erase_authors(wh, ids, stops))
