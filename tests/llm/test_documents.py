@@ -161,6 +161,19 @@ def test_store_returns_the_ids_of_whole_texts(spark, tmp_path, monkeypatch):
     assert [x["start"] for x in index] == [sum(y["n_ids"] for y in index[:k]) for k in range(len(index))]
 
 
+def test_word_encoder_matches_the_tokenizer_on_any_characters():
+    # Made-up strings that mix scripts, combining marks, special tokens and control characters.
+    encoder, plain = token_store.WordEncoder(tokenizer_file()), token_store.Tokenizer.from_file(tokenizer_file())
+    latin = [chr(c) for c in range(0x300)]
+    other = ["'s", "'T", "Σ", "e\u0301", "한", "İ", "1", "😀", "ǅ", "<|endoftext|>", "<|EndOfText|>", "\x01", " ", "\n"]
+    random = rng(5)
+    for turn in range(2000):
+        pool = latin if turn % 2 else latin + 12 * other
+        text = "".join(random.choice(pool) for _ in range(random.randint(0, 40)))
+        want = np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert encoder.encode(text) == want, repr(text)
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 1000, dtype=np.uint32).tobytes()
     assert token_store.from_planes(token_store.to_planes(ids)) == ids

@@ -14,6 +14,8 @@ block, so that one document can be read without the others.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,39 +26,65 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
 
 BLOCK_IDS = 1 << 16
 # Ids of so many different words are kept in each Python process.
 CACHED_WORDS = 1_500_000
+# Stands between words that are encoded together; a control character that texts hardly hold.
+MARK = "\x01"
+# Below this character, composing changes nothing and lower case doesn't depend on the next letters.
+BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
 
 ENTRY = "struct<doc_id: {kind}, first: bigint, n_tokens: bigint>"
 
 
+def only_lower_cases(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's normalizer just composes characters, joins white space and lower-cases."""
+    if tokenizer.normalizer is None:
+        return False
+    rule = json.loads(tokenizer.normalizer.__getstate__())
+    steps = rule["normalizers"] if rule["type"] == "Sequence" else [rule]
+    spaces = {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}
+    return {"type": "Lowercase"} in steps and all(s in ({"type": "NFC"}, spaces, {"type": "Lowercase"}) for s in steps)
+
+
 class WordEncoder:
     """Encodes texts word by word, looking up words seen before.
 
     Only for tokenizers that drop white space, where a text's ids are those of its words in
-    a row. New words of a text are encoded in one call, with a special token between them.
+    a row. New words of a text are encoded in one call, with a mark between them that is a
+    token of its own.
     """
 
     def __init__(self, path: str):
+        self.plain = None
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Words used lately, and those of the time before; what isn't used again goes.
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id, self.mark = next(((i, t.content) for i, t in special.items()), (None, None))
+        self.mark_id = self._ids(MARK)
+        if only_lower_cases(self.tokenizer):
+            self.plain = Tokenizer.from_file(path)
+            self.plain.normalizer = Sequence([])
 
     def _ids(self, text: str) -> np.ndarray:
+        tokenizer = self.tokenizer
+        if self.plain is not None and not BEYOND_LATIN.search(text):
+            lower = text.lower()
+            # Special tokens are found before lower-casing, so none may arise from it.
+            if not any(token in lower for token in self.special):
+                tokenizer, text = self.plain, lower
         # The fast call leaves out the positions of tokens, which take as long as the ids.
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        if self.mark is None or any(self.mark in w for w in words):
+        ids = self._ids(f" {MARK} ".join(words))
+        cuts = np.flatnonzero(ids == self.mark_id) if len(self.mark_id) == 1 else []
+        if len(cuts) != len(words) - 1 or any(MARK in w for w in words):
             self.known.update((w, self._ids(w).tobytes()) for w in words)
             return
-        ids = self._ids(self.mark.join(words))
-        cuts = np.flatnonzero(ids == self.mark_id)
         raw, starts, ends = ids.tobytes(), np.append(0, cuts + 1) * 4, np.append(cuts, len(ids)) * 4
         self.known.update((w, raw[a:b]) for w, a, b in zip(words, starts.tolist(), ends.tolist(), strict=True))
 
