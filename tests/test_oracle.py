@@ -8,7 +8,7 @@ from tests.compare import diff, duck_rows, spark_rows
 from trendlens.plans import jobs, oracle
 
 STATEMENTS = oracle.statements()
-LOCATED = {"build_dashboard", "pages_to_dashboard", "daily_refresh"}
+LOCATED = {"build_dashboard", "pages_to_dashboard", "daily_refresh", "streaming_dashboard"}
 
 
 @pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])

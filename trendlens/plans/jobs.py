@@ -567,6 +567,15 @@ def streaming_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_all_pages(spark, data_dir, "quarantine").quarantined()
 
 
+def streaming_dashboard(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The dashboard of a warehouse whose posts and documents a stream of landed pages keeps up to date."""
+    from trendlens.streaming.dashboard import DashboardStream
+    wh = fresh_warehouse(spark, data_dir, "live", ("tweets", "token_counts"), warehouse)
+    stream = DashboardStream(wh, _t(spark, data_dir, "countries"), _t(spark, data_dir, "stop_words"))
+    stream.start(f"{data_dir.rstrip('/')}/search_pages.parquet*").awaitTermination()
+    return stream.dashboard()
+
+
 def streaming_mention_storms(spark: SparkSession, data_dir: str, gap: str = "10 MINUTES", min_accounts: int = 5) -> DataFrame:
     """Storms of the post stream: many accounts mentioning the same account within minutes."""
     from trendlens.streaming.storms import MentionStream

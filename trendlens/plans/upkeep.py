@@ -84,13 +84,14 @@ def moved_posts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return change.select(F.col("country_id").alias("country"), F.explode(F.array("tweet_date", "_old")).alias("date"))
 
 
-def recount_late_posts(wh: Warehouse, pages: DataFrame, stop_words: DataFrame) -> DataFrame:
+def recount_late_posts(wh: Warehouse, pages: DataFrame, stop_words: DataFrame, label: str = "late") -> DataFrame:
     """Merge landed pages into the posts and recount exactly the documents that this affects, however old.
 
-    A post found again under its stored date affects none. Returns the whole document store.
+    A post found again under its stored date affects none. Invalid pages and posts go to the
+    quarantine folder ``label``. Returns the whole document store.
     """
     pages = PL.stage_pages(wh, pages, "late")
-    PL.quarantine_pages(wh, pages, "late")
+    PL.quarantine_pages(wh, pages, label)
     rows = PL.ingest_rows(pages)
     check_rules(rows, tweet_write_rules(), key="tweet_id")
     batch = wh.stage(P.upsert_batch(rows), "late")
