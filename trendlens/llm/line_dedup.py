@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from trendlens.llm.arrays import text_groups
 from trendlens.llm.storage import stored
+from trendlens.session import broadcast_if_small
 
 BLANK = b" \t\n\x0b\x0c\r"
 
@@ -108,7 +109,8 @@ def line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_f
     counts = (undecided.groupBy("line", "doc_id", "row").agg(F.min("position").alias("position"))
               .groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.min(F.struct("doc_id", "row", "position")).alias("first"))
               .where(F.col("docs") >= min_docs))
-    late = undecided.join(counts, "line")
+    # A common line has places in many tasks; they stay there while the decided lines are few.
+    late = undecided.join(broadcast_if_small(stored(counts, "line-counts")), "line")
     if keep_first:
         late = late.where(~F.struct("doc_id", "row", "position").eqNullSafe(F.col("first")))
     columns = ["doc_id", "row", "position"]
