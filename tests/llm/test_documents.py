@@ -339,3 +339,14 @@ def test_odd_rows_and_empty_tables(spark, tmp_path):
     empty = hashlib.sha256(b"").hexdigest()
     row = line_dedup.drop_shared_lines(frame(spark, [None])).select(F.sha2("text", 256), "n_lines", "n_dropped").first()
     assert tuple(row) == (empty, 1, 0)
+
+
+def test_only_shingles_that_can_move_up_are_counted():
+    shingles = np.arange(1000, dtype=np.uint64)
+    late = np.zeros(1000, bool)
+    assert not len(shingle_join.moved_up(shingles, late, 251))
+    late[:5] = True
+    few = shingle_join.moved_up(shingles, late, 251)
+    assert few[0] == 251 and 5 <= len(few) < 50
+    late[:251] = True
+    assert len(shingle_join.moved_up(shingles, late, 251)) == 749
