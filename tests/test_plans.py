@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlens.plans import jobs
+from trendlens.session import materialize
 from trendlens.sources.tables import read_table
 
 PLANNED = ["pages_to_dashboard", "top_tokens_long", "tokenize_posts", "daily_token_counts",
@@ -44,3 +45,15 @@ def test_recent_posts_prune_date_partitions(spark, data_root):
     plan = _plan(recent)
     assert "PartitionFilters: [isnotnull(tweet_date" in plan and "2024-03-29" in plan
     assert recent.count() == read_table(spark, sf, "tweets").where("tweet_date >= DATE'2024-03-29'").count()
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    def shuffles():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {b for b in blocks.mkString(" ").split() if b.startswith("shuffle_")}
+
+    before = shuffles()
+    assert materialize(spark.range(1000).repartition(4, "id").groupBy("id").count()).count() == 1000
+    # Counting the result makes at most one shuffle of its own, for the last sum.
+    names = {b.split("_")[1] for b in shuffles() - before}
+    assert len(names) <= 1
