@@ -113,3 +113,9 @@ def test_topics_and_vectors_cover_the_posts(spark, data_root):
 def test_forecast_covers_each_trending_word(spark):
     rows = jobs.trend_forecast(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "2024-03-30").collect()
     assert rows and all(r.forecast >= 0 and str(r.for_date) == "2024-03-31" for r in rows)
+
+
+def test_buckets_with_the_same_sets_are_compared_once(spark):
+    rows = [(b, s) for b, sets in {1: (5, 6), 2: (6, 5), 3: (5, 6, 7), 4: (9,)}.items() for s in sets]
+    found = similarity._distinct_buckets(spark.createDataFrame(rows, "bucket long, set_id long"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2), (3, 3)]
