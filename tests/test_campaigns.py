@@ -53,3 +53,8 @@ def test_the_stream_has_campaigns(spark, data_root):
     assert groups.count() > 0
     moved = jobs.campaign_driven_trends(spark, sf, "2024-03-30").where(~F.col("rank_all").eqNullSafe(F.col("rank_clean")))
     assert moved.count() > 0
+
+
+def test_meeting_places_carry_no_word_sets(spark):
+    sets = spark.createDataFrame([], SCHEMA).withColumn("row", F.lit(1))
+    assert "words" not in C._meeting_places(sets, 600, 80).columns

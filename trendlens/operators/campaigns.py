@@ -37,7 +37,7 @@ def word_sets(posts: DataFrame, stop_words: DataFrame, min_words: int) -> DataFr
 
 
 def _meeting_places(sets: DataFrame, seconds: int, percent: int) -> DataFrame:
-    """Each post once for each place where a copy of it would also be: a stretch of time and a word.
+    """Each post (``row``) once for each place where a copy of it would also be: a stretch of time and a word.
 
     A post belongs to its own stretch and to the next, so posts up to ``seconds`` apart share one.
     Sets with ``percent`` of their union in common differ by so few words that one of the
@@ -47,7 +47,8 @@ def _meeting_places(sets: DataFrame, seconds: int, percent: int) -> DataFrame:
     prefix = size - F.ceil(size * F.lit(percent) / 100).cast("int") + 1
     own = F.floor(wall_micros("created_at") / (seconds * 1_000_000))
     return (sets.withColumn("own", own).withColumn("word", F.explode(F.slice("words", F.lit(1), prefix)))
-            .withColumn("stretch", F.explode(F.array(F.col("own"), F.col("own") + 1))))
+            .withColumn("stretch", F.explode(F.array(F.col("own"), F.col("own") + 1)))
+            .select("country", "stretch", "word", "row", "post_id", "author_id", "own"))
 
 
 def _drop_loners(places: DataFrame, min_posts: int) -> DataFrame:
@@ -64,9 +65,12 @@ def copied_posts(sets: DataFrame, seconds: int, percent: int, min_posts: int) ->
 
     Only accounts that can have ``min_posts`` such posts take part. Each pair comes up once in either order.
     """
-    places = materialize(_meeting_places(sets, seconds, percent))
+    sets = materialize(sets.withColumn("row", F.monotonically_increasing_id()))
+    places = _meeting_places(sets, seconds, percent)
     for _ in range(PRUNINGS):
         places = _drop_loners(places, min_posts)
+    # Word sets are long and a post has many places, so only places that are left get them.
+    places = places.join(sets.select("row", "created_at", "words"), "row")
 
     def side(name: str) -> DataFrame:
         return places.select("country", "stretch", "word", F.struct("post_id", "author_id", "created_at", "own", "words").alias(name))
