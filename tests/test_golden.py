@@ -135,3 +135,13 @@ def test_upsert_takes_new_date_even_null(spark):
     assert merged == [
         ("1", "a", "old text", None, "X"), ("1", "a", "old text", None, "X"),
         ("2", "b", "keep", dt.date(2024, 3, 2), None), ("3", "c", "fresh", dt.date(2024, 3, 3), "Y")]
+
+
+def test_merge_shuffles_no_post_texts(spark):
+    # The posts are made up for the test. Only keys and dates meet; texts stay where they are.
+    existing = spark.createDataFrame([(str(i), "a", "old", dt.date(2024, 3, 1), "X") for i in range(9)], schemas.TWEETS)
+    batch = spark.createDataFrame([("1", "z", "new", None, "X"), ("12", "c", "fresh", None, None)], schemas.TWEETS)
+    merged = P.merge_dates(existing, batch, ["tweet_id", "country_id"])
+    assert merged.count() == 10
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "FullOuter" not in plan and plan.count("strategy=broadcast") == 2

@@ -90,14 +90,14 @@ def _merge(wh: Warehouse, batch: DataFrame, key: list[str]) -> None:
     wh.overwrite("tweets_staging", batch)
     staged = wh.read("tweets_staging")
     tweets = wh.read("tweets")
-    hit_dates = (tweets.select(*key, "tweet_date").join(staged.select(*key), key, "left_semi")
-                 .select("tweet_date"))
+    matched = P.matched_keys(tweets, staged, key)
+    hit_dates = matched.select(F.col("stored_date").alias("tweet_date"))
     touched = [r[0] for r in hit_dates.unionByName(staged.select("tweet_date")).distinct().collect()]
     real = [d for d in touched if d is not None]
     cond = F.col("tweet_date").isin(real) if real else F.lit(False)
     if None in touched:
         cond = cond | F.col("tweet_date").isNull()
-    wh.stage(P.merge_dates(tweets.where(cond), staged, key), "merge")
+    wh.stage(P.merge_dates(tweets.where(cond), staged, key, matched), "merge")
     wh.replace_partitions("tweets", "merge", touched)
 
 
