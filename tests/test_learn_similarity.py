@@ -4,6 +4,7 @@ Post texts and ids here are made up for the tests.
 """
 
 import datetime as dt
+import math
 import os
 import random
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlens.operators import similarity
-from trendlens.operators.learn import forecast_next_day
+from trendlens.operators.learn import forecast_next_day, naive_bayes_predict, naive_bayes_train
 from trendlens.operators.similarity import near_duplicates
 from trendlens.plans import jobs
 
@@ -119,3 +120,24 @@ def test_buckets_with_the_same_sets_are_compared_once(spark):
     rows = [(b, s) for b, sets in {1: (5, 6), 2: (6, 5), 3: (5, 6, 7), 4: (9,)}.items() for s in sets]
     found = similarity._distinct_buckets(spark.createDataFrame(rows, "bucket long, set_id long"))
     assert sorted(tuple(r) for r in found.collect()) == [(1, 2), (3, 3)]
+
+
+def test_classifier_scores_many_classes_in_few_rows(spark):
+    rng = random.Random(8)
+    posts = [(f"c{rng.randrange(19):02d}", [rng.choice(WORDS[:30]) for _ in range(6)]) for _ in range(300)]
+    rows = spark.createDataFrame([(c,) for c, _ in posts], "country_id string")
+    words = spark.createDataFrame([(c, w) for c, ws in posts for w in ws], "country_id string, token string")
+    new = {i: [rng.choice(WORDS[:40]) for _ in range(i % 5)] for i in range(40)}
+    docs = spark.createDataFrame([(i,) for i in new], "doc long")
+    tokens = spark.createDataFrame([(i, w) for i, ws in new.items() for w in ws], "doc long, token string")
+    found = naive_bayes_predict(naive_bayes_train(words, rows), tokens, docs, ["doc"])
+    got = {r.doc: (r.predicted, r.log_score) for r in found.collect()}
+    of = {c: [w for d, ws in posts if d == c for w in ws] for c, _ in posts}
+    known = {w for ws in of.values() for w in ws}
+    for doc, ws in new.items():
+        best = min((-math.log(sum(d == c for d, _ in posts) / len(posts))
+                    - sum(math.log((of[c].count(w) + 1) / (len(of[c]) + len(known))) for w in ws if w in known), c) for c in of)
+        assert got[doc][0] == best[1] and abs(got[doc][1] + best[0]) < 1e-9
+    # Posts are never grouped by single classes.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [doc" in plan and not any("Aggregate [doc" in line and "cls#" in line.split("]")[0] for line in plan.splitlines())

@@ -7,12 +7,17 @@ which trains on the executors and keeps only the model (centres, vectors) on the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.tokens import rank_within
 from trendlens.session import broadcast_if_small, materialize
 
+# Classes that the classifier scores side by side.
+CLASS_BLOCK = 8
+
 
 def naive_bayes_train(tokens: DataFrame, rows: DataFrame, label: str = "country_id") -> dict:
     """Multinomial naive Bayes with add-one smoothing.
@@ -22,46 +27,50 @@ def naive_bayes_train(tokens: DataFrame, rows: DataFrame, label: str = "country_
     """
     # The model table is used for the vocabulary, the class totals and every prediction.
     counts = materialize(tokens.groupBy("token", F.col(label).alias("cls")).agg(F.count(F.lit(1)).alias("cnt")))
-    vocab = counts.select("token").distinct()
-    v = vocab.count()
+    v = counts.select("token").distinct().count()
     per_class = counts.groupBy("cls").agg(F.sum("cnt").alias("tot"))
     docs = rows.groupBy(F.col(label).alias("cls")).agg(F.count(F.lit(1)).alias("docs"))
-    n_docs = rows.count()
-    classes = (docs.join(per_class, "cls", "left").fillna(0, ["tot"])
-               .select("cls", (F.log(F.col("docs")) - F.log(F.lit(float(n_docs)))).alias("log_prior"),
-                       F.log(F.col("tot") + F.lit(float(v))).alias("log_denom"))
-               .orderBy("cls").collect())
-    return {"counts": counts, "vocab": vocab, "classes": classes}
+    classes = docs.join(per_class, "cls", "left").fillna(0, ["tot"]).orderBy("cls").collect()
+    n_docs = sum(c["docs"] for c in classes)
+    return {"counts": counts, "classes": [
+        {"cls": c["cls"], "log_prior": math.log(c["docs"]) - math.log(n_docs),
+         "log_denom": math.log(c["tot"] + v) if c["tot"] + v else 0.0} for c in classes]}
 
 
 def naive_bayes_predict(model: dict, tokens: DataFrame, docs: DataFrame, key: list[str]) -> DataFrame:
     """Most probable class per document: key, predicted, log_score.
 
     log_score(c) = log prior(c) + sum over seen word occurrences of log P(t|c). Unseen words
-    are ignored. The (token, class) counts are joined per occurrence (sparse part); the
-    per-class constants are literals, so every class is scored without a cross join.
-    Ties go to the smallest class name.
+    are ignored. Classes are scored in blocks, one column for each class of a block, so a
+    word occurrence meets few rows however many classes know it. Ties go to the smallest class name.
     """
-    # The model joins are broadcast when the model is small enough, so the words of the
-    # documents are never shuffled by word (a common word would be a hot key).
-    seen = tokens.join(broadcast_if_small(model["vocab"]), "token", "left_semi")
-    n_seen = seen.groupBy(*key).agg(F.count(F.lit(1)).alias("n_seen"))
-    sparse = (seen.join(broadcast_if_small(model["counts"]), "token")
-              .groupBy(*key, "cls").agg(F.sum(F.log(F.col("cnt") + 1)).alias("s"))
-              .groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("cls", "s"))).alias("sparse")))
     classes = model["classes"]
-    names = F.array(*[F.lit(c["cls"]) for c in classes])
-    priors = F.array(*[F.lit(float(c["log_prior"])) for c in classes])
-    denoms = F.array(*[F.lit(float(c["log_denom"])) for c in classes])
-    base = docs.select(*key).join(n_seen, key, "left").join(sparse, key, "left")
-    n = F.coalesce(F.col("n_seen"), F.lit(0))
-    scores = F.transform(F.sequence(F.lit(1), F.lit(len(classes))), lambda i: F.struct(
-        (F.element_at(priors, i) - n * F.element_at(denoms, i)
-         + F.coalesce(F.element_at(F.col("sparse"), F.element_at(names, i)), F.lit(0.0))).alias("score"),
-        F.element_at(names, i).alias("cls")))
-    best = F.array_sort(F.transform(scores, lambda x: F.struct(F.negative(x["score"]).alias("neg"),
-                                                                x["cls"].alias("cls"))))[0]
-    return base.select(*key, best["cls"].alias("predicted"), F.negative(best["neg"]).alias("log_score"))
+    blocks = range(-(-len(classes) // CLASS_BLOCK))
+    pad = [None] * (len(blocks) * CLASS_BLOCK - len(classes))
+    names = F.lit([c["cls"] for c in classes])
+    place = F.col("block") * CLASS_BLOCK
+    by_block = (model["counts"].groupBy("token").agg(F.map_from_entries(F.collect_list(F.struct(
+                    F.array_position(names, F.col("cls")).cast("int"), F.log(F.col("cnt") + 1)))).alias("logs"))
+                .withColumn("block", F.explode(F.lit(list(blocks))))
+                .select("token", "block", *[F.coalesce(F.element_at("logs", place + i), F.lit(0.0)).alias(f"s{i}")
+                                            for i in range(1, CLASS_BLOCK + 1)]))
+    # The model is broadcast when it is small enough, so the words of the documents are
+    # never shuffled by word (a common word would be a hot key).
+    sums = (tokens.join(broadcast_if_small(by_block), "token").groupBy(*key, "block")
+            .agg(F.count(F.lit(1)).alias("n_seen"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(1, CLASS_BLOCK + 1)]))
+
+    def constant(name: str, i: int) -> Column:
+        return F.element_at(F.array(*[F.lit(c and c[name]) for c in classes + pad]), place + i)
+
+    # The last block's empty places have no score and are left out.
+    scores = F.filter(F.array(*[F.struct(
+        (F.col("n_seen") * constant("log_denom", i) - constant("log_prior", i) - F.col(f"s{i}")).alias("neg"),
+        constant("cls", i).alias("cls")) for i in range(1, CLASS_BLOCK + 1)]), lambda x: x["neg"].isNotNull())
+    seen = sums.select(*key, F.array_min(scores).alias("best")).groupBy(*key).agg(F.min("best").alias("best"))
+    # Without a seen word only the priors count.
+    neg, cls = min((-c["log_prior"], c["cls"]) for c in classes)
+    return docs.select(*key).join(seen, key, "left").select(
+        *key, F.coalesce("best.cls", F.lit(cls)).alias("predicted"), F.negative(F.coalesce("best.neg", F.lit(neg))).alias("log_score"))
 
 
 def forecast_next_day(daily: DataFrame, targets: DataFrame, as_of, first_day, half_life: float = 7.0) -> DataFrame:
