@@ -4,6 +4,7 @@ Account ids, handles and post texts are made up for the tests.
 """
 
 import numpy as np
+from pyspark.sql.classic.dataframe import DataFrame
 
 from trendlens import schemas
 from trendlens.operators.graph import connected_components, mention_edges, pagerank
@@ -59,6 +60,17 @@ def test_pagerank_matches_power_iteration(spark):
     assert all(abs(got[k] - expect[k]) < 1e-9 for k in expect)
 
 
+def test_pagerank_takes_many_steps_per_query(spark, monkeypatch):
+    # Even this loose limit takes more than 40 steps.
+    stored = []
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, eager=True, keep=DataFrame.checkpoint: stored.append(df) or keep(df, eager))
+    monkeypatch.setattr(DataFrame, "cache", lambda df, keep=DataFrame.cache: stored.append(df) or keep(df))
+    tweets, users = _frames(spark)
+    scores = pagerank(mention_edges(tweets, users), tol=1e-3)
+    assert abs(scores.groupBy().sum("score").first()[0] - 1.0) < 1e-9
+    assert len(stored) < 20
+
+
 def test_components_match_union_find(spark):
     edges = spark.createDataFrame([("b", "a"), ("c", "b"), ("x", "y"), ("z", "y"), ("m", "n"), ("n", "m")],
                                   "src string, dst string")

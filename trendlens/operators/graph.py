@@ -1,21 +1,22 @@
 """The mention graph: who mentions whom, influence ranking and communities.
 
-Both algorithms iterate DataFrame joins and aggregations. Each iteration's result is
-cached, and every few iterations it is checkpointed to the shared checkpoint folder so
-the lineage stays short and a lost executor recomputes at most a few iterations.
+Both algorithms iterate DataFrame joins and aggregations. Every few iterations the result is
+checkpointed to the shared checkpoint folder, so the lineage stays short and a lost executor
+recomputes at most a few iterations.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.reports import mentions
-from trendlens.session import materialize, shared_dir
+from trendlens.session import materialize, shuffle_partitions
 
-CHECKPOINT_EVERY = 10
+# PageRank steps between two checkpoints.
+STEPS_PER_QUERY = 10
+# A small graph is spread over few tasks, since each of the many steps starts them anew.
+EDGES_PER_TASK = 250_000
 
 
 def mention_edges(tweets: DataFrame, users: DataFrame) -> DataFrame:
@@ -34,52 +35,43 @@ def mention_edges(tweets: DataFrame, users: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _cut(df: DataFrame, step: int) -> DataFrame:
-    """Cache an iterate; every ``CHECKPOINT_EVERY`` steps write it to the shared folder."""
-    shared_dir(df.sparkSession)
-    if step % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank with uniform teleport; dangling nodes spread their score over all nodes.
 
     Iterates until the L1 change of the score vector is below ``tol``. Scores sum to 1.
-    Each iterate refers to the previous one exactly once (through the static node table
-    joined with the inflow), so the plan grows linearly until the next checkpoint; the
-    change and the next dangling mass come back as two numbers from one aggregate.
+    What dangling nodes spread reaches all nodes alike, so it only scales the scores: the steps
+    leave it out and the end result is scaled to 1. No step then needs a number from the one
+    before it, and ``STEPS_PER_QUERY`` of them run as one query.
     """
-    edges = edges.select("src", "dst")
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    outdeg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Nodes, scores and edge weights share one hash partitioning by node id, so the
-    # per-iteration joins need no exchange; only the inflow aggregation shuffles.
-    nodes = _cut(nodes.join(outdeg, "id", "left").fillna(0, ["deg"]).repartition(parts, "id"), 0)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("id").alias("user_id"), F.lit(0.0).alias("score"))
-    weights = _cut(edges.join(nodes.select(F.col("id").alias("src"), "deg"), "src")
-                   .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-                   .repartition(parts, "src"), 0)
-    ranks = _cut(nodes.select("id", "deg", F.lit(1.0 / n).alias("score")), 0)
-    dangling = ranks.where("deg = 0").agg(F.sum("score")).first()[0] or 0.0
-    for step in itertools.count(1):
-        inflow = (weights.join(ranks.select(F.col("id").alias("src"), "score"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("score")).alias("inflow")))
-        base = (1 - damping) / n + damping * dangling / n
-        new = _cut(nodes.join(inflow, "id", "left").select(
-            "id", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")), step)
-        stats = (new.join(ranks.select("id", F.col("score").alias("old")), "id")
-                 .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("l1"),
-                      F.sum(F.when(F.col("deg") == 0, F.col("score")).otherwise(0.0)).alias("dangling")).first())
-        ranks.unpersist()
-        ranks = new
-        dangling = stats["dangling"] or 0.0
-        if stats["l1"] < tol:
-            break
-    return ranks.select(F.col("id").alias("user_id"), F.col("score").cast("double").alias("score"))
+    spark = edges.sparkSession
+    edges = materialize(edges.select("src", "dst"))
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), edges.count() // EDGES_PER_TASK + 1)
+    with shuffle_partitions(spark, parts):
+        nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        # Nodes, scores and edge weights share one hash partitioning by node id, so the
+        # joins of a step need no exchange; only the inflow aggregation shuffles.
+        nodes = nodes.repartition(parts, "id").cache()
+        n = nodes.count()
+        if n == 0:
+            return nodes.select(F.col("id").alias("user_id"), F.lit(0.0).alias("score"))
+        degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+        weights = (edges.join(degrees, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
+                   .repartition(parts, "src").cache())
+        ranks, change, total = nodes.select("id", F.lit(1.0 / n).alias("score")), 1.0, 1.0
+        # Scaling both vectors to a sum of 1 at most doubles their distance.
+        while 2 * change >= tol * total:
+            for _ in range(STEPS_PER_QUERY):
+                last = ranks
+                inflow = (weights.join(ranks.select(F.col("id").alias("src"), "score"), "src")
+                          .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("score")).alias("inflow")))
+                ranks = nodes.join(inflow, "id", "left").select(
+                    "id", (F.lit((1 - damping) / n) + F.coalesce("inflow", F.lit(0.0))).alias("score"))
+            ranks = materialize(ranks.join(last.select("id", F.col("score").alias("old")), "id"))
+            change, total = ranks.agg(F.sum(F.abs(F.col("score") - F.col("old"))), F.sum("score")).first()
+            ranks = ranks.select("id", "score")
+        nodes.unpersist()
+        weights.unpersist()
+    return ranks.select(F.col("id").alias("user_id"), (F.col("score") / F.lit(total)).alias("score"))
 
 
 def components(edges: DataFrame) -> DataFrame:
