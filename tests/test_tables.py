@@ -1,5 +1,6 @@
 """Round trips and exact checks of jobs that have no DuckDB statement."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import norm
+from trendlens import schemas
 from trendlens.plans import jobs, pipelines
 from trendlens.plans.warehouse import Warehouse
 from trendlens.session import new_run_dir
@@ -298,3 +300,12 @@ def test_first_load_survives_a_stop(spark, data_root, monkeypatch):
         jobs.fresh_warehouse(spark, sf, "load", ("users",), root)
     wh = jobs.fresh_warehouse(spark, sf, "load", ("users",), root)
     assert _bag(wh.read("users").collect()) == _bag(read_table(spark, sf, "users").collect())
+
+
+def test_posts_are_stored_in_little_space(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "small"))
+    posts = spark.createDataFrame([("1", "2", "made up for the test", dt.date(2024, 3, 1), "X")], schemas.TWEETS)
+    wh.append("tweets", posts)
+    wh.stage(posts, "copy")
+    files = [f.name for f in (tmp_path / "small").rglob("*.parquet") if f.is_file()]
+    assert len(files) >= 2 and all(".zstd." in name for name in files)

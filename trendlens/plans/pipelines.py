@@ -53,10 +53,10 @@ def ingest_rows(pages: DataFrame) -> DataFrame:
 
 
 def stage_pages(wh: Warehouse, pages: DataFrame, label: str) -> DataFrame:
-    """Parse landed pages once into a scratch table of this run; later steps read it."""
+    """Parse the posts of landed pages once into a scratch table of this run; later steps read it."""
     if "data" in pages.columns:
         return pages
-    return wh.stage(SP.parsed_pages(pages), f"pages_{label}")
+    return wh.stage(SP.parsed_pages(pages).drop("users"), f"pages_{label}")
 
 
 def quarantine_pages(wh: Warehouse, pages: DataFrame, label: str) -> None:

@@ -50,6 +50,9 @@ DDL = {
                      "inserted_at TIMESTAMP_NTZ, date STRING", "date"),
 }
 
+# Merges write posts several times over; this codec takes less space than Spark's default.
+CODEC = "zstd"
+
 DATE_PARTITIONS = ("tweet_date", "fetched_on")
 # Partition columns that follow from another one and need not be given.
 DERIVED = {"fetched_on": "to_date(fetched_at)"}
@@ -111,7 +114,8 @@ class Warehouse:
         parted = f" PARTITIONED BY ({part})" if part else ""
         found = self._on_disk(table)
         at = f" LOCATION '{_sql_text(self._folder(table))}'" if found else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet{parted}{at}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet "
+                       f"OPTIONS (compression '{CODEC}'){parted}{at}")
         if found and part:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
@@ -253,7 +257,7 @@ class Warehouse:
         It takes the place of the one that this warehouse object staged under ``label`` before.
         """
         staged = f"_stage_{label}_{uuid.uuid4().hex[:12]}"
-        df.write.format("parquet").saveAsTable(self.name(staged))
+        df.write.format("parquet").option("compression", CODEC).saveAsTable(self.name(staged))
         self.drop_stage(label)
         self._stages[label] = staged
         return self.spark.table(self.name(staged))
