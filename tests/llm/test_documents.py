@@ -174,6 +174,18 @@ def test_word_encoder_matches_the_tokenizer_on_any_characters():
         assert encoder.encode(text) == want, repr(text)
 
 
+def test_pieces_of_words_are_encoded_once(monkeypatch):
+    encoder, asked = token_store.WordEncoder(tokenizer_file()), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda tokenizer, text: asked.extend(text.split()) or ids(tokenizer, text))
+    texts = ["Word, other", "word. OTHER!", "(other) word,", "", "Ⱥ 漢 word"]
+    got = encoder.encode_all(texts[:4]) + encoder.encode_all(texts)
+    plain = token_store.Tokenizer.from_file(tokenizer_file())
+    assert got == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts[:4] + texts]
+    assert sorted(asked[:7]) == sorted(["word", "other", ",", ".", "!", "(", ")"])
+    assert asked.count("word") == 1
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 1000, dtype=np.uint32).tobytes()
     assert token_store.from_planes(token_store.to_planes(ids)) == ids

@@ -16,81 +16,117 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Sequence
 
+from trendlens.llm.arrays import text_groups
+
 BLOCK_IDS = 1 << 16
 # Ids of so many different words are kept in each Python process.
 CACHED_WORDS = 1_500_000
+# Texts of about so many bytes are encoded together: each of their different words is looked up once.
+TOGETHER = 4_000_000
 # Stands between words that are encoded together; a control character that texts hardly hold.
 MARK = "\x01"
+
 # Below this character, composing changes nothing and lower case doesn't depend on the next letters.
-BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
+LATIN = [chr(c) for c in range(0x300)]
+BEYOND_LATIN = re.compile(f"[^{LATIN[0]}-{LATIN[-1]}]")
+# How a common tokenizer cuts lower-case texts into pieces, and the same for Latin texts in Python's terms.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LETTERS, NUMBERS = (re.escape("".join(c for c in LATIN if unicodedata.category(c)[0] == kind)) for kind in "LN")
+LATIN_PIECES = re.compile(PIECES.replace(r"\p{L}", LETTERS).replace(r"\p{N}", NUMBERS).replace(r"\s", "\t-\r \x85\xa0"))
 
 ENTRY = "struct<doc_id: {kind}, first: bigint, n_tokens: bigint>"
 
 
-def only_lower_cases(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer's normalizer just composes characters, joins white space and lower-cases."""
-    if tokenizer.normalizer is None:
+def cuts_lower_case(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer just composes characters, joins white space, lower-cases and encodes each of ``PIECES``."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None or not getattr(tokenizer.model, "end_of_word_suffix", None):
         return False
-    rule = json.loads(tokenizer.normalizer.__getstate__())
+    rule, cut = (json.loads(part.__getstate__()) for part in (tokenizer.normalizer, tokenizer.pre_tokenizer))
     steps = rule["normalizers"] if rule["type"] == "Sequence" else [rule]
     spaces = {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}
-    return {"type": "Lowercase"} in steps and all(s in ({"type": "NFC"}, spaces, {"type": "Lowercase"}) for s in steps)
+    return ({"type": "Lowercase"} in steps and all(s in ({"type": "NFC"}, spaces, {"type": "Lowercase"}) for s in steps)
+            and cut["type"] == "Sequence" and cut["pretokenizers"] == [
+                {"type": "Split", "pattern": {"Regex": PIECES}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}])
 
 
 class WordEncoder:
     """Encodes texts word by word, looking up words seen before.
 
     Only for tokenizers that drop white space, where a text's ids are those of its words in
-    a row. New words of a text are encoded in one call, with a mark between them that is a
-    token of its own.
+    a row. New words are encoded in one call. Where the tokenizer's rule is known, that call gets
+    only new pieces of Latin words, so a word isn't encoded again for its capitals or its comma.
     """
 
     def __init__(self, path: str):
         self.plain = None
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Words used lately, and those of the time before; what isn't used again goes.
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
-        self.mark_id = self._ids(MARK)
-        if only_lower_cases(self.tokenizer):
+        self.mark_id = self._ids(self.tokenizer, MARK)
+        if cuts_lower_case(self.tokenizer):
             self.plain = Tokenizer.from_file(path)
             self.plain.normalizer = Sequence([])
+            self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+            # The last token of each piece has a suffix.
+            self.is_last = np.zeros(self.plain.get_vocab_size(), bool)
+            self.is_last[[i for t, i in self.plain.get_vocab().items() if t.endswith(self.plain.model.end_of_word_suffix)]] = True
 
-    def _ids(self, text: str) -> np.ndarray:
-        tokenizer = self.tokenizer
-        if self.plain is not None and not BEYOND_LATIN.search(text):
-            lower = text.lower()
-            # Special tokens are found before lower-casing, so none may arise from it.
-            if not any(token in lower for token in self.special):
-                tokenizer, text = self.plain, lower
+    def _ids(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
         # The fast call leaves out the positions of tokens, which take as long as the ids.
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _lower(self, text: str) -> str | None:
+        """The text in lower case if it can be cut by ``LATIN_PIECES``."""
+        if self.plain is None:
+            return None
+        lower = text.lower()
+        if not lower.isascii() and BEYOND_LATIN.search(lower):
+            return None
+        # Special tokens are found before lower-casing, so none may arise from it.
+        return None if any(token in lower for token in self.special) else lower
+
+    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        raw = ids.tobytes()
+        self.known.update(zip(words, [raw[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist())], strict=True))
+
+    def _learn_latin(self, words: set[str]) -> None:
+        """Learn words of texts from ``_lower`` by their pieces; letters alone are one piece."""
+        letters = set(filter(str.isalpha, words))
+        cut = {word: LATIN_PIECES.findall(word) for word in words - letters}
+        new = list(letters.union(chain.from_iterable(cut.values())).difference(self.known))
+        if new:
+            ids = self._ids(self.plain, " ".join(new))
+            ends = np.flatnonzero(self.is_last[ids]) + 1
+            self._keep(new, ids, np.append(0, ends[:-1]), ends)
+        self.known.update([(word, b"".join(map(self.known.__getitem__, pieces))) for word, pieces in cut.items()])
+
     def _learn(self, words: list[str]) -> None:
-        ids = self._ids(f" {MARK} ".join(words))
+        ids = self._ids(self.tokenizer, f" {MARK} ".join(words))
         cuts = np.flatnonzero(ids == self.mark_id) if len(self.mark_id) == 1 else []
         if len(cuts) != len(words) - 1 or any(MARK in w for w in words):
-            self.known.update((w, self._ids(w).tobytes()) for w in words)
-            return
-        raw, starts, ends = ids.tobytes(), np.append(0, cuts + 1) * 4, np.append(cuts, len(ids)) * 4
-        self.known.update((w, raw[a:b]) for w, a, b in zip(words, starts.tolist(), ends.tolist(), strict=True))
+            self.known.update((w, self._ids(self.tokenizer, w).tobytes()) for w in words)
+        else:
+            self._keep(words, ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
+    def _look_up(self, words: list[str], latin: bool) -> list[bytes]:
+        """The ids of different words."""
         new = set(words).difference(self.known)
         if new:
             if len(self.known) + len(new) > CACHED_WORDS // 2:
@@ -98,9 +134,30 @@ class WordEncoder:
                 new = set(words)
             again = new & self.before.keys()
             self.known.update((w, self.before[w]) for w in again)
-            if len(again) < len(new):
+            if latin:
+                self._learn_latin(new - again)
+            elif len(again) < len(new):
                 self._learn(list(new - again))
-        return b"".join(map(self.known.__getitem__, words))
+        return list(map(self.known.__getitem__, words))
+
+    def _encode(self, texts: list[str], latin: bool) -> Iterator[bytes]:
+        words = pc.split_pattern(pa.array([text.replace("\n", " ") for text in texts], pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
+        found = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), latin)
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()]
+        raw = memoryview(ids.buffers()[2] or b"")
+        return (bytes(raw[a:b]) for a, b in pairwise(ends.tolist()))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        lower = list(map(self._lower, texts))
+        latin = self._encode([low for low in lower if low is not None], True)
+        others = self._encode([text for text, low in zip(texts, lower) if low is None], False)
+        return [next(others if low is None else latin) for low in lower]
+
+    def encode(self, text: str) -> bytes:
+        return self.encode_all([text])[0]
 
 
 @cache
@@ -141,9 +198,11 @@ def _blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                 place = pa.struct([("doc_id", batch.schema.field("doc_id").type), ("first", pa.int64()), ("n_tokens", pa.int64())])
                 schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()),
                                     ("planes", pa.list_(pa.binary())), ("docs", pa.list_(place))])
-            for doc_id, text, shard in zip(*(batch.column(c) for c in ("doc_id", "text", "shard"))):
-                ids, shard = encoder.encode(text.as_py()) + end, shard.as_py()
-                entries.append({"doc_id": doc_id.as_py(), "first": first + length // 4, "n_tokens": len(ids) // 4})
+            texts = batch.column("text")
+            coded = chain.from_iterable(encoder.encode_all(texts[a:b].to_pylist()) for a, b, *_ in text_groups(batch, "text", TOGETHER))
+            for doc_id, ids, shard in zip(batch.column("doc_id").to_pylist(), coded, batch.column("shard").to_pylist()):
+                ids += end
+                entries.append({"doc_id": doc_id, "first": first + length // 4, "n_tokens": len(ids) // 4})
                 held.append(ids)
                 length += len(ids)
                 if length >= 4 * BLOCK_IDS:
