@@ -55,6 +55,20 @@ def test_the_stream_has_campaigns(spark, data_root):
     assert moved.count() > 0
 
 
+def test_only_texts_of_the_two_days_are_shuffled(spark, monkeypatch):
+    # Made-up posts, the second delivered again a month later; its first delivery counts.
+    late = START + dt.timedelta(days=30)
+    posts = spark.createDataFrame([(1, "p", "a", "sun sun", START, "X"), (2, "q", "a", "sun moon moon", START, "X"), (3, "q", "a", "rain rain", late, "X"),
+                                   (4, "r", "a", "snow snow", late, "X")],
+                                  "delivery_id long, post_id string, author_id string, text string, created_at timestamp_ntz, country_name string")
+    given, first = [], C.first_deliveries
+    monkeypatch.setattr(C, "first_deliveries", lambda df: given.append(df) or first(df))
+    none = spark.createDataFrame([], "country string, author_id string")
+    got = C.campaign_trends(posts, none, spark.createDataFrame([], "word string"), START.date())
+    assert sorted((r.token, r.total_all) for r in got.collect()) == [("moon", 2), ("sun", 3)]
+    assert {r.delivery_id for r in given[0].where("text IS NOT NULL").collect()} == {1, 2}
+
+
 def test_meeting_places_carry_no_word_sets(spark):
     sets = spark.createDataFrame([], SCHEMA).withColumn("row", F.lit(1))
     assert "words" not in C._meeting_places(sets, 600, 80).columns

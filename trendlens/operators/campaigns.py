@@ -122,7 +122,9 @@ def campaign_trends(posts: DataFrame, accounts: DataFrame, stop_words: DataFrame
     Both kinds of counts come from one grouping.
     """
     date = F.to_date("created_at")
-    recent = first_deliveries(posts).withColumn("date", date).where(date.between(F.date_sub(F.lit(as_of), 1), F.lit(as_of)))
+    in_time = date.between(F.date_sub(F.lit(as_of), 1), F.lit(as_of))
+    # Only texts of these two days are needed; which delivery comes first doesn't depend on the others.
+    recent = first_deliveries(posts.withColumn("text", F.when(in_time, F.col("text")))).withColumn("date", date).where(in_time)
     listed = broadcast_if_small(accounts.select(*ACCOUNT, F.lit(True).alias("listed")))
     marked = recent.join(listed, ACCOUNT, "left").withColumn("clean", F.col("listed").isNull())
     words = tokenize(marked, stop_words, text="text", country="country", keep=["country", "date", "clean"])
