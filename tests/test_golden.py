@@ -137,6 +137,17 @@ def test_upsert_takes_new_date_even_null(spark):
         ("2", "b", "keep", dt.date(2024, 3, 2), None), ("3", "c", "fresh", dt.date(2024, 3, 3), "Y")]
 
 
+def test_posts_that_keep_their_date_stay_in_place(spark):
+    # Made-up posts: 1 is found again under another date, 2 under the same one, 3 under none, 4 not at all.
+    day, key = dt.date(2024, 3, 1), ["tweet_id", "country_id"]
+    existing = spark.createDataFrame([(i, "a", "old", day, "X") for i in "12234"] + [("5", "a", "old", None, None)], schemas.TWEETS)
+    batch = spark.createDataFrame([("1", "z", "new", dt.date(2024, 3, 2), "X"), ("2", "z", "new", day, "X"), ("3", "z", "new", None, "X")], schemas.TWEETS)
+    stay, moved = P.split_moved(existing, P.matched_keys(existing, batch, key), key)
+    assert sorted(r.tweet_id for r in stay.collect()) == ["2", "2", "4", "5"]
+    assert sorted(r.tweet_id for r in moved.collect()) == ["1", "3"]
+    assert "Exchange hashpartitioning" not in stay._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+
+
 def test_merge_shuffles_no_post_texts(spark):
     # The posts are made up for the test. Only keys and dates meet; texts stay where they are.
     existing = spark.createDataFrame([(str(i), "a", "old", dt.date(2024, 3, 1), "X") for i in range(9)], schemas.TWEETS)

@@ -86,8 +86,13 @@ def _merge(wh: Warehouse, batch: DataFrame, key: list[str]) -> None:
     A merge that was stopped in step 4 is finished first. Merging the same batch again
     changes nothing, so a stopped job is simply run again.
     """
-    wh.recover("tweets")
     wh.overwrite("tweets_staging", batch)
+    merge_staged(wh, key)
+
+
+def merge_staged(wh: Warehouse, key: list[str]) -> None:
+    """Merge the batch that ``tweets_staging`` holds: steps 2 to 4 of a merge."""
+    wh.recover("tweets")
     staged = wh.read("tweets_staging")
     tweets = wh.read("tweets")
     matched = P.matched_keys(tweets, staged, key)
@@ -97,8 +102,11 @@ def _merge(wh: Warehouse, batch: DataFrame, key: list[str]) -> None:
     cond = F.col("tweet_date").isin(real) if real else F.lit(False)
     if None in touched:
         cond = cond | F.col("tweet_date").isNull()
-    wh.stage(P.merge_dates(tweets.where(cond), staged, key, matched), "merge")
-    wh.replace_partitions("tweets", "merge", touched)
+    stay, moved = P.split_moved(tweets.where(cond), matched, key)
+    changed = P.merge_dates(moved, staged, key, matched)
+    # Stored posts are read date by date, so only the others have to be brought together by date.
+    wh.stage(stay.unionByName(changed.hint("rebalance", "tweet_date")), "merge")
+    wh.replace_partitions("tweets", "merge", touched, by_date=True)
 
 
 def ingest_posts_upsert(wh: Warehouse, pages: DataFrame) -> DataFrame:

@@ -138,16 +138,16 @@ class Warehouse:
             self.create(t)
 
     # writes ------------------------------------------------------------------------
-    def _ordered(self, table: str, df: DataFrame) -> DataFrame:
+    def _ordered(self, table: str, df: DataFrame, by_date: bool = False) -> DataFrame:
         """Columns in table order; partitioned writes are rebalanced by the partition column.
 
         The rebalance hint lets adaptive execution coalesce small date groups into few files
-        and split a very large date across several tasks.
+        and split a very large date across several tasks. Rows that lie ``by_date`` already are left where they are.
         """
         cols = [c.strip().split(" ")[0] for c in _split_columns(DDL[table][0])]
         out = df.withColumns({c: F.expr(DERIVED[c]) for c in cols if c in DERIVED and c not in df.columns}).select(*cols)
         part = DDL[table][1]
-        return out.hint("rebalance", part) if part else out
+        return out.hint("rebalance", part) if part and not by_date else out
 
     def append(self, table: str, df: DataFrame) -> None:
         self.recover(table)
@@ -165,9 +165,12 @@ class Warehouse:
         self.create(table)
         self._insert(table, df, "static")
 
-    def replace_partitions(self, table: str, label: str, touched: list) -> None:
-        """Replace the partitions present in the copy staged as ``label``; drop the ``touched`` ones it lacks."""
-        self._replace(table, label, [None if v is None else str(v) for v in touched])
+    def replace_partitions(self, table: str, label: str, touched: list, by_date: bool = False) -> None:
+        """Replace the partitions present in the copy staged as ``label``; drop the ``touched`` ones it lacks.
+
+        ``by_date`` says that each file of the copy holds few partitions, so that its rows need no shuffle.
+        """
+        self._replace(table, label, [None if v is None else str(v) for v in touched], by_date)
 
     def replace_all(self, table: str, result: Callable[[], DataFrame], label: str) -> None:
         """Replace a whole table by ``result()``, which may read that table."""
@@ -175,10 +178,10 @@ class Warehouse:
         self.stage(result(), label)
         self._replace(table, label, None)
 
-    def _replace(self, table: str, label: str, dates: list[str | None] | None) -> None:
+    def _replace(self, table: str, label: str, dates: list[str | None] | None, by_date: bool = False) -> None:
         staged = self._stages[label]
         self._record(table, staged, dates, False)
-        self._apply(table, staged, dates)
+        self._apply(table, staged, dates, by_date)
         self._record(table, staged, dates, True)
         self.drop_stage(label)
 
@@ -202,17 +205,17 @@ class Warehouse:
         self.spark.createDataFrame([(table, staged, dates, applied)], REPLACEMENT).coalesce(1) \
             .write.mode("append").parquet(self.path("_replacements"))
 
-    def _apply(self, table: str, staged: str, dates: list[str | None] | None) -> None:
+    def _apply(self, table: str, staged: str, dates: list[str | None] | None, by_date: bool = False) -> None:
         """Overwrite a table, or only the partitions in the staged copy; doing it again changes nothing."""
         rows = self.spark.table(self.name(staged)) if self._known(staged) else self.spark.read.parquet(self._folder(staged))
-        self._insert(table, rows, "static" if dates is None else "dynamic")
+        self._insert(table, rows, "static" if dates is None else "dynamic", by_date)
         if dates:
             present = {r[0] for r in rows.select(F.col(DDL[table][1]).cast("string")).distinct().collect()}
             for value in dates:
                 if value not in present:
                     self.drop_partition(table, value)
 
-    def _insert(self, table: str, rows: DataFrame, mode: str) -> None:
+    def _insert(self, table: str, rows: DataFrame, mode: str, by_date: bool = False) -> None:
         """Overwrite the whole table (``static``) or the partitions that ``rows`` has (``dynamic``)."""
         # insertInto ignores the writer option, so the session value is switched for this
         # write only and the caller's setting is restored afterwards.
@@ -220,7 +223,7 @@ class Warehouse:
         before = self.spark.conf.get(key, None)
         self.spark.conf.set(key, mode)
         try:
-            self._ordered(table, rows).write.insertInto(self.name(table), overwrite=True)
+            self._ordered(table, rows, by_date).write.insertInto(self.name(table), overwrite=True)
         finally:
             if before is None:
                 self.spark.conf.unset(key)
