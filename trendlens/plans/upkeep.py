@@ -94,10 +94,9 @@ def recount_late_posts(wh: Warehouse, pages: DataFrame, stop_words: DataFrame, l
     PL.quarantine_pages(wh, pages, label)
     rows = PL.ingest_rows(pages)
     check_rules(rows, tweet_write_rules(), key="tweet_id")
-    batch = wh.stage(P.upsert_batch(rows), "late")
-    _note(wh, moved_posts(PL.stored_posts(wh), batch))
-    PL._merge(wh, batch, POST_KEY)
-    wh.drop_stage("late")
+    wh.overwrite("tweets_staging", P.upsert_batch(rows))
+    _note(wh, moved_posts(PL.stored_posts(wh), wh.read("tweets_staging")))
+    PL.merge_staged(wh, POST_KEY)
     wh.drop_stage("pages_late")
     return recount_noted(wh, stop_words)
 
