@@ -117,11 +117,12 @@ def topic_clusters(doc_tokens: DataFrame, k: int = 12, width: int = 1 << 18,
     ])
     doc_tokens = materialize(doc_tokens)  # every fitting pass reads it
     model = pipe.fit(doc_tokens)
-    assigned = model.transform(doc_tokens).select("doc", "cluster", "tokens")
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_posts"))
-    words = (assigned.select("cluster", F.explode("tokens").alias("token"))
-             .groupBy("cluster", "token").agg(F.count(F.lit(1)).alias("n")))
-    top = rank_within(words, ["cluster"], [F.desc("n"), F.asc("token")], top_words)
+    # Each post also counts as one null word, so that posts are given their cluster only once.
+    words = F.concat("tokens", F.array(F.lit(None).cast("string")))
+    counts = materialize(model.transform(doc_tokens).select("cluster", F.explode(words).alias("token"))
+                         .groupBy("cluster", "token").agg(F.count(F.lit(1)).alias("n")))
+    sizes = counts.where("token IS NULL").select("cluster", F.col("n").alias("n_posts"))
+    top = rank_within(counts.where("token IS NOT NULL"), ["cluster"], [F.desc("n"), F.asc("token")], top_words)
     named = (top.groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("rank", "token"))).alias("_l"))
              .select("cluster", F.array_join(F.transform("_l", lambda x: x["token"]), ", ").alias("top_words")))
     return sizes.join(named, "cluster", "left").select(
