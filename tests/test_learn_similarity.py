@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendlens.operators import similarity
+from trendlens.operators import learn, similarity
 from trendlens.operators.learn import forecast_next_day, naive_bayes_predict, naive_bayes_train
 from trendlens.operators.similarity import near_duplicates
 from trendlens.plans import jobs
@@ -111,6 +111,16 @@ def test_topics_and_vectors_cover_the_posts(spark, data_root):
     assert {(r.token, r.total) for r in vectors.collect()} == {tuple(r) for r in words.groupBy("token").count().collect()}
 
 
+def test_topics_take_no_pass_to_choose_a_solver(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+    solvers, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, *args: solvers.append(self.getSolver()) or fit(self, *args))
+    docs = spark.createDataFrame([(i, ["rain", "storm"] if i % 2 else ["match"]) for i in range(8)], "doc long, tokens array<string>")
+    found = {(r.n_posts, r.top_words) for r in learn.topic_clusters(docs, k=2, width=64).collect()}
+    assert found == {(4, "rain, storm"), (4, "match")}
+    assert solvers == ["row"]
+
+
 def test_forecast_covers_each_trending_word(spark):
     rows = jobs.trend_forecast(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "2024-03-30").collect()
     assert rows and all(r.forecast >= 0 and str(r.for_date) == "2024-03-31" for r in rows)

@@ -113,7 +113,8 @@ def topic_clusters(doc_tokens: DataFrame, k: int = 12, width: int = 1 << 18,
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
+        # The solver for sparse rows; choosing it automatically takes a pass over all posts.
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", solver="row"),
     ])
     doc_tokens = materialize(doc_tokens)  # every fitting pass reads it
     model = pipe.fit(doc_tokens)
