@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -186,6 +187,21 @@ def test_pieces_of_words_are_encoded_once(monkeypatch):
     assert asked.count("word") == 1
 
 
+def test_known_words_take_little_memory_between_tasks():
+    encoder = token_store.WordEncoder(tokenizer_file())
+    words = [f"word{n}" for n in range(50_000)]
+    tracemalloc.start()
+    with encoder.at_work():
+        first = encoder.encode(" ".join(words))
+        busy = tracemalloc.get_traced_memory()[0]
+    idle = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert idle < busy / 2
+    encoder._ids = None  # no word needs the tokenizer again
+    with encoder.at_work():
+        assert encoder.encode(" ".join(reversed(words + words[:9]))) and encoder.encode(" ".join(words)) == first
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 1000, dtype=np.uint32).tobytes()
     assert token_store.from_planes(token_store.to_planes(ids)) == ids
